@@ -62,22 +62,43 @@ def exact_sum(c: str | Column, scale: int = SUM_SCALE) -> Column:
 
 
 def finite_sum(c: str | Column, scale: int = SUM_SCALE) -> Column:
-    """Order-independent sum skipping null and NaN (infinities are skipped too)."""
+    """Order-independent sum skipping null and NaN; null when nothing is left."""
     c = col(c)
-    return F.sum(F.when(is_finite(c), c.cast(f"decimal(38,{scale})"))).cast("double")
+    return exact_sum(F.when(~F.isnan(c), c), scale)
 
 
 def finite_mean(c: str | Column, scale: int = SUM_SCALE) -> Column:
     """Mean over non-null, non-NaN values; null when there are none."""
     c = col(c)
-    ok = is_finite(c)
-    return finite_sum(c, scale) / F.count(F.when(ok, F.lit(1)))
+    return F.try_divide(finite_sum(c, scale), F.count(F.when(~F.isnan(c), c)))
 
 
 def long_mean(c: str | Column) -> Column:
     """Mean of an integer column over non-null values (exact sum, one division)."""
     c = col(c)
-    return F.sum(c).cast("double") / F.count(c)
+    return F.try_divide(F.sum(c).cast("double"), F.count(c))
+
+
+def sql_exact_sum(x: str) -> str:
+    """SQL text of :func:`exact_sum` for an expression ``x`` (for SQL checks)."""
+    return (f"CASE WHEN count(*) FILTER (WHERE NOT isfinite({x})) > 0 "
+            f"THEN sum({x}) FILTER (WHERE NOT isfinite({x})) "
+            f"ELSE CAST(sum(CAST(CASE WHEN isfinite({x}) THEN {x} END AS DECIMAL(38,6))) AS DOUBLE) END")
+
+
+def sql_finite_sum(x: str) -> str:
+    """SQL text of :func:`finite_sum`."""
+    return sql_exact_sum(f"(CASE WHEN NOT isnan({x}) THEN {x} END)")
+
+
+def sql_finite_mean(x: str) -> str:
+    """SQL text of :func:`finite_mean`."""
+    return f"({sql_finite_sum(x)}) / NULLIF(count(*) FILTER (WHERE NOT isnan({x})), 0)"
+
+
+def sql_long_mean(x: str) -> str:
+    """SQL text of :func:`long_mean`."""
+    return f"CAST(sum({x}) AS DOUBLE) / NULLIF(count({x}), 0)"
 
 
 def two_decimals(c: str | Column) -> Column:
