@@ -38,6 +38,8 @@ from retailscope.functions.columns import finite_mean, long_mean
 # bound on what is shipped to each task (8 doubles a point).
 SCORED_PER_PASS = 10_000
 _BLOCK = 2048
+# Points per partition of the vectors that iterative fits run over.
+POINTS_PER_PARTITION = 250_000
 
 
 def vectors(df: DataFrame, cols: Sequence[str], output: str = "v") -> DataFrame:
@@ -71,7 +73,7 @@ def fit_kmeans(vecs: DataFrame, k: int, seed: int, max_iter: int = 20, tol: floa
 
 
 def best_of(vecs: DataFrame, k: int, n_init: int, seed: int = 42, max_iter: int = 300,
-            tol: float = 1e-4, parallelism: int = 4) -> Fit:
+            tol: float = 1e-4, parallelism: int = 8) -> Fit:
     """Fit from ``n_init`` seeds (seed, seed+1, ...) and keep the lowest cost.
 
     Ties go to the earliest seed.
@@ -112,8 +114,8 @@ def silhouette_squared(df: DataFrame, cols: Sequence[str], label: str) -> tuple[
         return n, None
     ev = ClusteringEvaluator(featuresCol="v", predictionCol="_label_idx",
                              metricName="silhouette", distanceMeasure="squaredEuclidean")
-    return n, float(ev.evaluate(vectors(rows.withColumn("_label_idx", F.col("_label_idx")
-                                                        .cast("double")), cols)))
+    scored = rows.select(*cols, F.col("_label_idx").cast("double").alias("_label_idx"))
+    return n, float(ev.evaluate(vectors(scored, cols)))
 
 
 _PARTIAL_SCHEMA = T.StructType([

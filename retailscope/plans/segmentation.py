@@ -41,8 +41,12 @@ def _z(pts: DataFrame, ddof: int, keep=("customer_id",)) -> DataFrame:
 
 
 def _vectors(z: DataFrame, keep=("customer_id",)) -> DataFrame:
-    """Vectors in a fixed layout (the same labels for the same input)."""
-    n = int(z.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Vectors in a fixed layout (the same labels for the same input).
+
+    The partition count follows the number of points, so iterative fits on
+    small tables do not pay for many near-empty tasks per iteration.
+    """
+    n = max(1, -(-z.count() // cl.POINTS_PER_PARTITION))
     return cl.vectors(cl.stable_layout(z, n, [*keep, *Z]), Z)
 
 
