@@ -19,6 +19,7 @@ from retailscope.contract import FEATURES, PROFILE_COLUMNS, PROFILES_SCHEMA
 from retailscope.functions.columns import sql_finite_mean, sql_long_mean
 from retailscope.operators import clustering as cl
 from retailscope.operators import features as ft
+from retailscope.operators import multistart as ms
 from retailscope.operators import pca
 from retailscope.session import work_path
 from retailscope.sources import tables
@@ -50,6 +51,12 @@ def _vectors(z: DataFrame, keep=("customer_id",)) -> DataFrame:
     return cl.vectors(cl.stable_layout(z, n, [*keep, *Z]), Z)
 
 
+def _stable(z: DataFrame, keep=("customer_id",)) -> DataFrame:
+    """Standardised points in a fixed layout, sized by their number."""
+    n = max(1, -(-z.count() // cl.POINTS_PER_PARTITION))
+    return cl.stable_layout(z, n, [*keep, *Z])
+
+
 def assemble_customer_features(spark: SparkSession, root: str) -> DataFrame:
     return _points(spark, root).select("customer_id", ft.feature_array().alias("features"))
 
@@ -66,12 +73,10 @@ def kmeans_assign_clusters(spark: SparkSession, root: str, k: int = 4, seed: int
 
 def kmeans_best_of_starts(spark: SparkSession, root: str, k: int = 4, n_init: int = 20,
                           seed: int = 42) -> DataFrame:
-    vecs = _vectors(_z(_points(spark, root), ddof=0)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        labelled = cl.assign(cl.best_of(vecs, k, n_init, seed), vecs)
-        w = cl.wcss(labelled, Z)
-    finally:
-        vecs.unpersist()
+    z = _stable(_z(_points(spark, root), ddof=0))
+    best = ms.best_runs(ms.fit_many(z, Z, [k], n_init, seed))[k]
+    labelled = ms.label_points(z, Z, best.centers)
+    w = cl.wcss(labelled, Z)
     return labelled.select("customer_id", "cluster", F.lit(w).alias("wcss"))
 
 
@@ -94,17 +99,27 @@ def silhouette_euclidean_sampled(spark: SparkSession, root: str, label: str = "s
     return spark.createDataFrame([(n, m, s)], "points bigint, sampled bigint, silhouette double")
 
 
-def model_selection(vecs: DataFrame, ks=range(2, 7), n_init: int = 15, seed: int = 42,
-                    exact_limit: int = EXACT_SILHOUETTE_POINTS) -> list[tuple[int, float, int]]:
-    """(k, silhouette, scored points) for each k, from a best-of-``n_init`` fit."""
-    n = vecs.count()
-    sample = None if n <= exact_limit else SAMPLE_POINTS
-    out = []
-    for k in ks:
-        labelled = cl.assign(cl.best_of(vecs, k, n_init, seed), vecs)
-        _, m, s = cl.silhouette_euclidean(labelled, Z, "cluster", sample=sample)
-        out.append((k, s, m))
-    return out
+def model_selection(z: DataFrame, ks=range(2, 7), n_init: int = 15, seed: int = 42,
+                    exact_limit: int = EXACT_SILHOUETTE_POINTS) -> tuple[list, dict]:
+    """Fit every k from ``n_init`` starts in one set of passes, keep the best
+    start per k, and score its labels by plain-Euclidean silhouette (exact up
+    to ``exact_limit`` points, else a fixed-size sample).
+
+    Returns ([(k, silhouette, scored points)], {k: best run}).
+    """
+    z = z.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = z.count()
+        sample = None if n <= exact_limit else SAMPLE_POINTS
+        best = ms.best_runs(ms.fit_many(z, Z, list(ks), n_init, seed))
+        out = []
+        for k in ks:
+            labelled = ms.label_points(z, Z, best[k].centers)
+            _, m, s = cl.silhouette_euclidean(labelled, Z, "cluster", sample=sample)
+            out.append((k, s, m))
+    finally:
+        z.unpersist()
+    return out, best
 
 
 def _selection_frame(spark: SparkSession, scores) -> DataFrame:
@@ -114,11 +129,8 @@ def _selection_frame(spark: SparkSession, scores) -> DataFrame:
 
 
 def select_cluster_count(spark: SparkSession, root: str) -> DataFrame:
-    vecs = _vectors(_z(_points(spark, root), ddof=0)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _selection_frame(spark, model_selection(vecs))
-    finally:
-        vecs.unpersist()
+    scores, _ = model_selection(_stable(_z(_points(spark, root), ddof=0)))
+    return _selection_frame(spark, scores)
 
 
 def cluster_profile(spark: SparkSession, root: str, label: str = "seed_segment") -> DataFrame:
@@ -198,13 +210,12 @@ def run_segment_customers_auto_k(spark: SparkSession, root: str, report_location
     pts = _points(spark, root)
     scaler = ft.fit_scaler(pts, FEATURES, ddof=0)
     keep = PROFILE_COLUMNS
-    z = pts.select(*keep, *[scaler.z(f).alias(f"z_{f}") for f in FEATURES])
-    vecs = _vectors(z, keep=keep).persist(StorageLevel.MEMORY_AND_DISK)
-    scores = model_selection(vecs, ks, n_init, seed)
+    z = _stable(pts.select(*keep, *[scaler.z(f).alias(f"z_{f}") for f in FEATURES]), keep)
+    scores, _ = model_selection(z, ks, n_init, seed)
     chosen = _selection_frame(spark, scores)
     best_k = [r.k for r in chosen.where("selected").collect()][0]
-    labelled = cl.assign(cl.best_of(vecs, best_k, refit_n_init, seed), vecs) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    refit = ms.best_runs(ms.fit_many(z, Z, [best_k], refit_n_init, seed))[best_k]
+    labelled = ms.label_points(z, Z, refit.centers).persist(StorageLevel.MEMORY_AND_DISK)
     chosen.coalesce(1).write.mode("overwrite").json(f"{report_location}/silhouette_by_k")
     (cl.cluster_feature_means(labelled, "cluster").coalesce(1).write.mode("overwrite")
      .json(f"{report_location}/cluster_feature_means"))
@@ -217,7 +228,6 @@ def run_segment_customers_auto_k(spark: SparkSession, root: str, report_location
     labelled.select("customer_id", F.lit(best_k).cast("int").alias("k"), "cluster") \
         .write.mode("overwrite").parquet(f"{report_location}/assignments")
     labelled.unpersist()
-    vecs.unpersist()
     return spark.read.parquet(f"{report_location}/assignments")
 
 

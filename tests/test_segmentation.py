@@ -90,3 +90,18 @@ def test_pca_matches_eigh(spark, sf001):
     v1 = vecs[:, order[0]]
     v1 = v1 if v1[np.argmax(np.abs(v1))] > 0 else -v1
     assert np.allclose(np.sort(proj["pc1"].to_numpy()), np.sort(z @ v1), atol=1e-8)
+
+
+def test_multistart_runs_reach_mllib_quality(spark, sf01):
+    from retailscope.operators import multistart as ms
+    z = s._stable(s._z(s._points(spark, sf01), ddof=0))
+    runs = ms.fit_many(z, s.Z, [2, 4], n_init=4, seed=42)
+    assert len(runs) == 8 and all(r.centers.shape == (r.k, 8) for r in runs)
+    best = ms.best_runs(runs)
+    labelled = ms.label_points(z, s.Z, best[4].centers)
+    pdf = labelled.select(*s.Z, "cluster").toPandas()
+    assert sorted(pdf["cluster"].unique()) == [0, 1, 2, 3]
+    assert _nearest_mean_share(pdf, 4) >= 0.99
+    mllib = cl.fit_kmeans(cl.vectors(z, s.Z), 4, 42, max_iter=300).cost
+    assert best[4].cost <= mllib * 1.01
+    assert abs(cl.wcss(labelled, s.Z) - best[4].cost) < 1e-6 * best[4].cost
