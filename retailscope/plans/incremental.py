@@ -115,7 +115,8 @@ def applied_batches(spark: SparkSession, store: str) -> list[dt.date]:
     return sorted(r["batch"] for r in stored.select("batch").distinct().collect())
 
 
-def apply_batch(spark: SparkSession, delta: DataFrame, store: str, batch: dt.date) -> None:
+def apply_batch(spark: SparkSession, delta: DataFrame, store: str, batch: dt.date,
+                dates: list | None = None) -> None:
     """Merge one batch's state rows (``delta``, all with this ``batch``) into
     the stored rollup.
 
@@ -124,7 +125,8 @@ def apply_batch(spark: SparkSession, delta: DataFrame, store: str, batch: dt.dat
     The touched dates of one landing day are few (bounded by the calendar):
     only their folders are read, and the set is broadcast.
     """
-    dates = [r["event_date"] for r in delta.select("event_date").distinct().collect()]
+    if dates is None:
+        dates = [r["event_date"] for r in delta.select("event_date").distinct().collect()]
     stored = _stored(spark, store, dates)
     if stored is None:
         merged = delta
@@ -152,16 +154,19 @@ def run_incremental_rollup(spark: SparkSession, events_location: str, store: str
     events = spark.read.schema(RAW_EVENTS_SCHEMA).parquet(events_location)
     ensure_checkpoint_dir(spark)
     deltas = batch_states(events).checkpoint(eager=True)
+    # Which dates each landing day touches: a calendar-sized table.
+    touched: dict = {}
+    for r in deltas.select("batch", "event_date").distinct().collect():
+        touched.setdefault(r["batch"], []).append(r["event_date"])
     if batches is None:
-        batches = sorted(r["batch"] for r in deltas.select("batch").distinct().collect()
-                         if r["batch"] is not None)
+        batches = sorted(b for b in touched if b is not None)
     done = applied_batches(spark, store)
     redo = done[-1] if done else None
     applied = []
     for b in sorted(batches):
         if b in done and b != redo:
             continue
-        apply_batch(spark, deltas.where(F.col("batch") == F.lit(b)), store, b)
+        apply_batch(spark, deltas.where(F.col("batch") == F.lit(b)), store, b, touched.get(b, []))
         if b not in done:
             applied.append(b)
     return applied
