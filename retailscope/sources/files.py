@@ -46,3 +46,24 @@ def write_delimited(df: DataFrame, location: str, sep: str = ",", header: bool =
     (df.write.mode("overwrite").option("sep", sep).option("header", str(header).lower())
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(location))
+
+
+def write_partitioned_parquet(df: DataFrame, location: str, by: Sequence[str] = ("event_date",)) -> None:
+    """Replace ``location`` with Parquet partitioned by ``by``.
+
+    The ``rebalance`` hint lets adaptive execution split a large partition
+    value over several files and merge small ones.
+    """
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*by).parquet(location))
+
+
+def create_table_as(spark: SparkSession, name: str, df: DataFrame) -> bool:
+    """Materialise ``df`` as a managed Parquet table unless ``name`` exists.
+
+    An existing table is not refreshed. Returns whether the table was created.
+    """
+    if spark.catalog.tableExists(name):
+        return False
+    df.write.format("parquet").saveAsTable(name)
+    return True

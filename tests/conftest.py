@@ -28,6 +28,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", ckpt)
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="retailscope-test-wh-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
