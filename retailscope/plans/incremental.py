@@ -116,14 +116,16 @@ def applied_batches(spark: SparkSession, store: str) -> list[dt.date]:
 
 
 def apply_batch(spark: SparkSession, delta: DataFrame, store: str, batch: dt.date,
-                dates: list | None = None) -> None:
+                dates: list | None = None, maybe_seen: bool = True) -> None:
     """Merge one batch's state rows (``delta``, all with this ``batch``) into
     the stored rollup.
 
     One write: the touched dates' current state plus the batch's state,
     re-aggregated and appended as the ``batch`` folder of each touched date.
     The touched dates of one landing day are few (bounded by the calendar):
-    only their folders are read, and the set is broadcast.
+    only their folders are read, and the set is broadcast. ``maybe_seen=False``
+    (the batch is newer than every applied one) skips looking for dates that
+    already hold it.
     """
     if dates is None:
         dates = [r["event_date"] for r in delta.select("event_date").distinct().collect()]
@@ -132,12 +134,13 @@ def apply_batch(spark: SparkSession, delta: DataFrame, store: str, batch: dt.dat
         merged = delta
     else:
         old = current_state(stored)
-        # Dates already holding this batch (or a later one) are left alone.
-        seen = old.where(F.col("batch") >= F.lit(batch)).select(
-            F.col("event_date").alias("_d")).distinct()
         both = old.unionByName(delta)
-        merged = merge_states(both.join(F.broadcast(seen), both["event_date"].eqNullSafe(seen["_d"]),
-                                        "left_anti"), batch)
+        if maybe_seen:
+            # Dates already holding this batch (or a later one) are left alone.
+            seen = old.where(F.col("batch") >= F.lit(batch)).select(
+                F.col("event_date").alias("_d")).distinct()
+            both = both.join(F.broadcast(seen), both["event_date"].eqNullSafe(seen["_d"]), "left_anti")
+        merged = merge_states(both, batch)
     (merged.repartition("event_date").write.mode("append")
      .partitionBy("event_date", "batch").parquet(f"{store}/rollup"))
 
@@ -166,7 +169,8 @@ def run_incremental_rollup(spark: SparkSession, events_location: str, store: str
     for b in sorted(batches):
         if b in done and b != redo:
             continue
-        apply_batch(spark, deltas.where(F.col("batch") == F.lit(b)), store, b, touched.get(b, []))
+        apply_batch(spark, deltas.where(F.col("batch") == F.lit(b)), store, b, touched.get(b, []),
+                    maybe_seen=redo is not None and b <= redo)
         if b not in done:
             applied.append(b)
     return applied
