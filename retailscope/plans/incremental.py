@@ -141,7 +141,9 @@ def apply_batch(spark: SparkSession, delta: DataFrame, store: str, batch: dt.dat
                 F.col("event_date").alias("_d")).distinct()
             both = both.join(F.broadcast(seen), both["event_date"].eqNullSafe(seen["_d"]), "left_anti")
         merged = merge_states(both, batch)
-    (merged.repartition("event_date").write.mode("append")
+    # One landing day's merged state is small (its dates x regions x types):
+    # one task writes it, one file per touched date.
+    (merged.coalesce(1).write.mode("append")
      .partitionBy("event_date", "batch").parquet(f"{store}/rollup"))
 
 
