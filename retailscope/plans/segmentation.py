@@ -211,10 +211,14 @@ def run_segment_customers_auto_k(spark: SparkSession, root: str, report_location
     scaler = ft.fit_scaler(pts, FEATURES, ddof=0)
     keep = PROFILE_COLUMNS
     z = _stable(pts.select(*keep, *[scaler.z(f).alias(f"z_{f}") for f in FEATURES]), keep)
-    scores, _ = model_selection(z, ks, n_init, seed)
+    scores, best = model_selection(z, ks, n_init, seed)
     chosen = _selection_frame(spark, scores)
     best_k = [r.k for r in chosen.where("selected").collect()][0]
-    refit = ms.best_runs(ms.fit_many(z, Z, [best_k], refit_n_init, seed))[best_k]
+    # The refit's first n_init starts (same seeds) are the runs already fitted;
+    # only the remaining starts are new.
+    extra = ms.fit_many(z, Z, [best_k], refit_n_init - n_init, seed + n_init) \
+        if refit_n_init > n_init else []
+    refit = ms.best_runs([best[best_k], *extra])[best_k]
     labelled = ms.label_points(z, Z, refit.centers).persist(StorageLevel.MEMORY_AND_DISK)
     chosen.coalesce(1).write.mode("overwrite").json(f"{report_location}/silhouette_by_k")
     (cl.cluster_feature_means(labelled, "cluster").coalesce(1).write.mode("overwrite")
