@@ -83,26 +83,32 @@ EVENT_LAKE_SQL = EVENT_DATES_SQL
 
 
 def event_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Every event with its calendar date ``event_date`` (null time, null date)."""
     return ev.with_event_date(tables.events(spark, root))
 
 
 def event_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Every event with ``revenue``: the amount for exact ``purchase`` rows, else 0.0."""
     return ev.with_revenue(tables.events(spark, root))
 
 
 def drop_null_event_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Events that carry an event id, repeated rows kept."""
     return ev.drop_null_keys(tables.events(spark, root), "event_id")
 
 
 def purchase_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events whose type is exactly ``purchase`` (no trimming or case folding)."""
     return ev.filter_event_type(tables.events(spark, root))
 
 
 def deduplicate_customer_events(spark: SparkSession, root: str) -> DataFrame:
+    """Re-delivered copies collapsed: one row per distinct six-column event, earliest landing time."""
     return ev.deduplicate_events(tables.events(spark, root))
 
 
 def event_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Event counts per funnel stage, zero-filled, with the stage's position."""
     return ev.event_funnel(tables.events(spark, root))
 
 
@@ -134,6 +140,7 @@ def read_type_counts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def event_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Event counts per type, written as sorted tab-separated lines and read back."""
     out = work_path(spark, "event_type_counts")
     run_event_type_counts(spark, tables.table_path(root, "customer_events"), out)
     return read_type_counts(spark, out)
@@ -178,6 +185,7 @@ def run_daily_event_summary_table(spark: SparkSession, events_location: str, dat
 
 
 def daily_event_summary_table(spark: SparkSession, root: str) -> DataFrame:
+    """The managed daily summary table built over the external raw-event table."""
     database = f"retailscope_{uuid.uuid4().hex[:12]}"
     name = run_daily_event_summary_table(
         spark, tables.table_path(root, "customer_events"), database,
@@ -210,12 +218,14 @@ def run_compact_lake(spark: SparkSession, lake_location: str,
 
 
 def convert_events_to_partitioned_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Raw events written to the date- and region-partitioned lake and read back."""
     out = work_path(spark, "event_lake")
     run_convert_events_to_lake(spark, tables.table_path(root, "customer_events"), out)
     return lake.read_version(spark, out, LAKE_SCHEMA)
 
 
 def compact_event_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """The lake after compaction into fewer files per partition (same rows)."""
     out = work_path(spark, "event_lake")
     run_convert_events_to_lake(spark, tables.table_path(root, "customer_events"), out)
     run_compact_lake(spark, out)

@@ -35,6 +35,7 @@ def read_generated(spark: SparkSession, location: str) -> DataFrame:
 
 
 def generate_customer_events(spark: SparkSession, root: str) -> DataFrame:
+    """Synthetic events for the dataset's customers, written as CSV and read back."""
     out = work_path(spark, "generated_events")
     run_generate_customer_events(spark, tables.table_path(root, "customer_profiles"), out)
     return read_generated(spark, out)

@@ -184,6 +184,7 @@ def read_incremental_rollup(spark: SparkSession, store: str) -> DataFrame:
 
 
 def incremental_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The daily rollup built by applying every landing day in order."""
     store = work_path(spark, "incremental_rollup")
     run_incremental_rollup(spark, tables.table_path(root, "customer_events"), store)
     return read_incremental_rollup(spark, store)

@@ -60,6 +60,7 @@ def run_region_type_summary(spark: SparkSession, input_location: str, output_loc
 
 
 def region_type_event_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Positional load of the landing lines, summarised per region and type, as comma text read back."""
     out = work_path(spark, "region_type_summary")
     run_region_type_summary(spark, tables.table_path(root, "event_lines"), out)
     return spark.read.schema(SUMMARY_SCHEMA).options(**_TEXT_OPTIONS).csv(out)
@@ -75,6 +76,7 @@ def run_load_customer_events(spark: SparkSession, location: str | None,
 
 
 def load_customer_events(spark: SparkSession, root: str) -> DataFrame:
+    """Typed events parsed from the landing lines with the stored contract's schema."""
     return run_load_customer_events(spark, tables.table_path(root, "event_lines"),
                                     contract_at(spark, root))
 
@@ -90,6 +92,7 @@ def run_quarantine_malformed(spark: SparkSession, input_location: str, output_lo
 
 
 def quarantine_malformed_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Landing lines set aside as malformed, with the reason, read back from their location."""
     out = work_path(spark, "malformed_lines")
     run_quarantine_malformed(spark, tables.table_path(root, "event_lines"), out,
                              contract_at(spark, root))
@@ -97,6 +100,7 @@ def quarantine_malformed_event_lines(spark: SparkSession, root: str) -> DataFram
 
 
 def check_declared_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Header mismatches and type violations of the landing files per declared column."""
     return ln.check_declared_schema(_lines(spark, root), contract_at(spark, root))
 
 

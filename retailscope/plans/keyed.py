@@ -27,6 +27,18 @@ def write_cells(cells: DataFrame, location: str) -> None:
      .write.mode("overwrite").parquet(location))
 
 
+def read_cells(spark: SparkSession, location: str) -> DataFrame:
+    """A stored cell table."""
+    return spark.read.parquet(location).select(*cl.CELL_COLUMNS)
+
+
+def lookup_cells(spark: SparkSession, location: str, keys) -> DataFrame:
+    """Cells of ``keys`` from a stored cell table: a list of keys becomes an
+    ``IN`` filter pushed to the Parquet scan, so only row groups whose key
+    range can match are read; a DataFrame of keys is a semi join."""
+    return cl.get_rows(read_cells(spark, location), keys)
+
+
 def run_put_event_cells(spark: SparkSession, root: str, output_location: str,
                         rejected_location: str) -> tuple[str, str]:
     """Upsert the put log into the event cells; rejected puts go to a side output."""
@@ -37,16 +49,19 @@ def run_put_event_cells(spark: SparkSession, root: str, output_location: str,
 
 
 def build_event_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Event rows laid out as cells keyed by event id."""
     return cl.build_event_cells(tables.events(spark, root))
 
 
 def put_event_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Event cells after the put log is applied (stored, then read back)."""
     base = work_path(spark, "event_cells")
     out, _ = run_put_event_cells(spark, root, f"{base}/cells", f"{base}/rejected")
     return spark.read.parquet(out).select(*cl.CELL_COLUMNS)
 
 
 def scan_event_cells(spark: SparkSession, root: str) -> DataFrame:
+    """All current event cells with their position in byte order of the cell key."""
     current, _ = _event_cells_and_puts(spark, root)
     return cl.scan_cells(current)
 
@@ -61,11 +76,13 @@ def get_event_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_cell_puts(spark: SparkSession, root: str) -> DataFrame:
+    """Puts to column families the event store does not declare."""
     declared = cl.declared_family_list(tables.read_table(spark, root, "cell_families"), EVENTS)
     return cl.split_puts(tables.read_table(spark, root, "cell_puts"), declared)[1]
 
 
 def build_customer_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Profile rows laid out as cells keyed by customer id."""
     return cl.build_profile_cells(tables.profiles(spark, root))
 
 

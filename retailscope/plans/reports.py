@@ -16,38 +16,47 @@ from retailscope.sources import tables
 
 
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """One row of headline figures over profiles and events."""
     return ins.executive_kpis(tables.profiles(spark, root), tables.events(spark, root))
 
 
 def revenue_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase revenue per customer with purchase rows."""
     return ins.revenue_by_customer(tables.events(spark, root))
 
 
 def customer_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Every profile row with its customer's purchase revenue (0.0 if none)."""
     return ins.customer_revenue(tables.profiles(spark, root), tables.events(spark, root))
 
 
 def segment_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue concentration and service figures per segment, ranked by revenue."""
     return ins.segment_revenue(tables.profiles(spark, root), tables.events(spark, root))
 
 
 def segment_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Churn, engagement, support and returns per segment, ranked by churn."""
     return ins.segment_risk(tables.profiles(spark, root))
 
 
 def segment_points(spark: SparkSession, root: str) -> DataFrame:
+    """Engagement and support calls per profile row, by segment."""
     return ins.segment_points(tables.profiles(spark, root))
 
 
 def regional_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, churn, support, returns and engagement per home region."""
     return ins.regional_profile(tables.profiles(spark, root))
 
 
 def regional_burden(spark: SparkSession, root: str) -> DataFrame:
+    """The regional profile with purchase revenue by the events' region."""
     return ins.regional_burden(tables.profiles(spark, root), tables.events(spark, root))
 
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Row and column counts of both tables, purchase revenue and churn rate."""
     return ins.dataset_summary(tables.profiles(spark, root), tables.events(spark, root))
 
 

@@ -58,14 +58,17 @@ def _stable(z: DataFrame, keep=("customer_id",)) -> DataFrame:
 
 
 def assemble_customer_features(spark: SparkSession, root: str) -> DataFrame:
+    """The eight behaviour features of every usable profile as one array."""
     return _points(spark, root).select("customer_id", ft.feature_array().alias("features"))
 
 
 def standardize_customer_features(spark: SparkSession, root: str) -> DataFrame:
+    """Z-scores of the features (sample deviation) per usable profile."""
     return _z(_points(spark, root), ddof=1)
 
 
 def kmeans_assign_clusters(spark: SparkSession, root: str, k: int = 4, seed: int = 42) -> DataFrame:
+    """K-Means labels (k=4, seed 42, 20 iterations) of the standardised profiles."""
     vecs = _vectors(_z(_points(spark, root), ddof=1))
     fit = cl.fit_kmeans(vecs, k, seed, max_iter=20)
     return cl.assign(fit, vecs).select("customer_id", "cluster")
@@ -73,6 +76,7 @@ def kmeans_assign_clusters(spark: SparkSession, root: str, k: int = 4, seed: int
 
 def kmeans_best_of_starts(spark: SparkSession, root: str, k: int = 4, n_init: int = 20,
                           seed: int = 42) -> DataFrame:
+    """The lowest-WCSS labelling of 20 seeded K-Means starts, with that WCSS."""
     z = _stable(_z(_points(spark, root), ddof=0))
     best = ms.best_runs(ms.fit_many(z, Z, [k], n_init, seed))[k]
     labelled = ms.label_points(z, Z, best.centers)
@@ -81,12 +85,14 @@ def kmeans_best_of_starts(spark: SparkSession, root: str, k: int = 4, n_init: in
 
 
 def silhouette_squared(spark: SparkSession, root: str, label: str = "seed_segment") -> DataFrame:
+    """Squared-Euclidean mean silhouette of the seed segments."""
     z = _z(_points(spark, root, label), ddof=1, keep=("customer_id", label))
     n, s = cl.silhouette_squared(z, Z, label)
     return spark.createDataFrame([(n, s)], "points bigint, silhouette double")
 
 
 def silhouette_euclidean(spark: SparkSession, root: str, label: str = "seed_segment") -> DataFrame:
+    """Exact plain-Euclidean mean silhouette of the seed segments."""
     z = _z(_points(spark, root, label), ddof=0, keep=("customer_id", label))
     n, _, s = cl.silhouette_euclidean(z, Z, label)
     return spark.createDataFrame([(n, s)], "points bigint, silhouette double")
@@ -94,6 +100,7 @@ def silhouette_euclidean(spark: SparkSession, root: str, label: str = "seed_segm
 
 def silhouette_euclidean_sampled(spark: SparkSession, root: str, label: str = "seed_segment",
                                  sample: int = SAMPLE_POINTS) -> DataFrame:
+    """Plain-Euclidean mean silhouette of the seed segments from a fixed-size sample."""
     z = _z(_points(spark, root, label), ddof=0, keep=("customer_id", label))
     n, m, s = cl.silhouette_euclidean(z, Z, label, sample=sample)
     return spark.createDataFrame([(n, m, s)], "points bigint, sampled bigint, silhouette double")
@@ -129,15 +136,18 @@ def _selection_frame(spark: SparkSession, scores) -> DataFrame:
 
 
 def select_cluster_count(spark: SparkSession, root: str) -> DataFrame:
+    """Silhouette of the best 15-start fit for k = 2..6, with the chosen k flagged."""
     scores, _ = model_selection(_stable(_z(_points(spark, root), ddof=0)))
     return _selection_frame(spark, scores)
 
 
 def cluster_profile(spark: SparkSession, root: str, label: str = "seed_segment") -> DataFrame:
+    """Size and business means per seed segment (null segment its own group)."""
     return cl.cluster_profile(_points(spark, root), label)
 
 
 def cluster_feature_means(spark: SparkSession, root: str, label: str = "seed_segment") -> DataFrame:
+    """Rounded means of the features and churn per seed segment."""
     return cl.cluster_feature_means(_points(spark, root, label), label)
 
 
@@ -148,11 +158,13 @@ def _pca(spark: SparkSession, root: str):
 
 
 def pca_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable profile projected on the first two principal components."""
     z, comps = _pca(spark, root)
     return pca.project(z, comps, keep=("customer_id", "seed_segment"))
 
 
 def pca_explained_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Variance shares of the first two principal components."""
     _, comps = _pca(spark, root)
     return spark.createDataFrame([(i + 1, r) for i, r in enumerate(comps.explained_variance_ratio)],
                                  "component int, explained_variance_ratio double")
@@ -193,6 +205,7 @@ def run_segment_customers(spark: SparkSession, input_location: str, output_locat
 
 
 def segment_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The clustering job's assignments (all profile columns plus cluster), read back."""
     out = work_path(spark, "segments")
     run_segment_customers(spark, tables.table_path(root, "customer_profiles"), out)
     return spark.read.parquet(out).select(*PROFILE_COLUMNS, F.col("cluster").cast("int"))
@@ -236,6 +249,7 @@ def run_segment_customers_auto_k(spark: SparkSession, root: str, report_location
 
 
 def segment_customers_auto_k(spark: SparkSession, root: str) -> DataFrame:
+    """The analysis segmentation's assignments: chosen k and cluster per profile."""
     return run_segment_customers_auto_k(spark, root, work_path(spark, "auto_k"))
 
 

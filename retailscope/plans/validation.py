@@ -22,24 +22,29 @@ from retailscope.sources import tables
 
 
 def check_profile_id_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """The not-null rule on profile ids."""
     return quality.check_not_null(tables.profiles(spark, root), "customer_id", PROFILES)
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The uniqueness rules on both primary keys."""
     return quality.check_unique(tables.profiles(spark, root), ["customer_id"], PROFILES) \
         .unionByName(quality.check_unique(tables.events(spark, root), ["event_id"], EVENTS))
 
 
 def check_event_customer_exists(spark: SparkSession, root: str) -> DataFrame:
+    """The foreign-key rule from events to profiles."""
     return quality.check_foreign_key(tables.events(spark, root), "customer_id",
                                      tables.profiles(spark, root), "customer_id", EVENTS)
 
 
 def check_amount_non_negative(spark: SparkSession, root: str) -> DataFrame:
+    """The minimum rule on event amounts."""
     return quality.check_minimum(tables.events(spark, root), "amount", EVENTS, 0.0)
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """The accepted-values rules on churn flags and home regions."""
     p = tables.profiles(spark, root)
     return quality.check_accepted_values(p, "churned", quality.churn_flag_values(), PROFILES) \
         .unionByName(quality.check_accepted_values(p, "region", REGIONS, PROFILES))
@@ -65,17 +70,20 @@ def run_validation(spark: SparkSession, root: str, strict: bool = False,
 
 
 def validate_customer_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """All seven contract rules (with the report written to working storage)."""
     return run_validation(spark, root, strict=False,
                           report_location=work_path(spark, "validation_report"))
 
 
 def quarantine_invalid_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events failing a contract rule, with the first rule broken, read back from quarantine."""
     out = work_path(spark, "quarantine")
     run_quarantine(spark, root, out)
     return read_zone(spark, out, "quarantine")
 
 
 def clean_customer_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events passing every contract rule, one per event id."""
     return quality.clean_events(tables.events(spark, root), tables.profiles(spark, root))
 
 

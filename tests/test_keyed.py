@@ -49,3 +49,14 @@ def test_wide_row_upsert_scan_and_get(spark):
     assert scan[0].value == "West" and scan[2].value == "120.50"
     assert cl.get_rows(current, ["9"]).count() == 0
     assert cl.get_rows(current, ["1"]).count() == 3
+
+
+def test_stored_lookup_pushes_the_key_filter(spark, odd, tmp_path):
+    out, _ = k.run_put_event_cells(spark, odd, str(tmp_path / "cells"), str(tmp_path / "rej"))
+    some = [r.row_key for r in k.read_cells(spark, out).select("row_key").distinct().limit(3).collect()]
+    found = k.lookup_cells(spark, out, some)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):].split("]")[0]
+    assert "row_key" in pushed
+    assert {r.row_key for r in found.collect()} == set(some)
+    assert k.lookup_cells(spark, out, ["no-such-key"]).count() == 0
