@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from retailscope.contract import CHURN_FLAGS, EVENTS, PROFILES, REGIONS
 from retailscope.functions.columns import is_bad_amount
-from retailscope.operators.skew import flag_member
+from retailscope.operators.skew import flag_member, left_join_keyed
 
 CHECK_COLUMNS = ["table_name", "rule", "column_name", "violations", "passed"]
 
@@ -135,7 +135,7 @@ def classify_events(events: DataFrame, profiles: DataFrame, **skew) -> DataFrame
     rows = events.withColumn("_rid", F.monotonically_increasing_id())
     stay = (rows.where(F.col("event_id").isNotNull()).groupBy("event_id")
             .agg(F.min(F.struct("ingest_ts", "_rid")).alias("_stay")))
-    rows = rows.join(stay, "event_id", "left")
+    rows = left_join_keyed(rows, stay, "event_id")
     rows = flag_member(rows, "customer_id", profiles, "_known", **skew)
     is_stayer = F.col("_stay") == F.struct("ingest_ts", "_rid")
     reason = (F.when(F.col("event_id").isNull(), F.lit("missing_event_id"))
