@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope.contract import EVENT_TYPE_SHARES, PURCHASE
+from retailscope.operators.ordering import with_position
 
 _MANTISSA = float(2 ** 53)
 # Events generated per exploded chunk of one customer.
 CHUNK = 10_000
-# Customers per id bucket when numbering events.
+# Customers per bucket of consecutive ranks when numbering events.
 BUCKET_IDS = 10_000
 # Above this mean the Poisson draw uses its normal approximation.
 POISSON_EXACT_MAX = 500.0
@@ -94,11 +95,13 @@ def with_event_counts(cust: DataFrame, seed: int, min_events: int = 2,
 def with_first_event_id(cust: DataFrame) -> DataFrame:
     """Add ``first_id``: ids run 1..N in ascending customer order.
 
-    Counts are summed per bucket of ``BUCKET_IDS`` consecutive ids; the bucket
-    totals (one row per bucket) get a running sum, and a window within each
-    bucket finishes the numbering.
+    Customers are ranked by id (range partitioning, no global window), cut
+    into buckets of ``BUCKET_IDS`` consecutive ranks, and counts are summed per
+    bucket; the bucket totals (customers / ``BUCKET_IDS`` rows) get a running
+    sum, and a window within each bucket finishes the numbering.
     """
-    b = cust.withColumn("_bucket", F.floor(F.col("customer_id") / F.lit(BUCKET_IDS)))
+    ranked = with_position(cust, ["customer_id"], "_rank")
+    b = ranked.withColumn("_bucket", F.floor((F.col("_rank") - 1) / F.lit(BUCKET_IDS))).drop("_rank")
     totals = b.groupBy("_bucket").agg(F.sum("n_events").alias("_t"))
     offsets = totals.select("_bucket", F.coalesce(F.sum("_t").over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
