@@ -217,6 +217,18 @@ def run_compact_lake(spark: SparkSession, lake_location: str,
     return lake.write_version(current, lake_location, partition_by)
 
 
+def read_lake_dates(spark: SparkSession, lake_location: str, start, end,
+                    regions=None) -> DataFrame:
+    """Events of the latest lake version with ``start <= event_date <= end``
+    (and, optionally, in ``regions``). The predicates are on partition
+    columns, so only the matching folders are listed and read."""
+    df = lake.read_version(spark, lake_location, LAKE_SCHEMA)
+    df = df.where((F.col("event_date") >= F.lit(start)) & (F.col("event_date") <= F.lit(end)))
+    if regions is not None:
+        df = df.where(F.col("region").isin(list(regions)))
+    return df
+
+
 def convert_events_to_partitioned_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Raw events written to the date- and region-partitioned lake and read back."""
     out = work_path(spark, "event_lake")

@@ -56,3 +56,16 @@ def test_compaction_reduces_files(spark, sf01, tmp_path):
     assert v == 2
     assert len(after.inputFiles()) < n_before
     rows_equal([tuple(r) for r in after.collect()], [tuple(r) for r in before.collect()])
+
+
+def test_lake_date_range_read_prunes_partitions(spark, odd, tmp_path):
+    import datetime as dt
+    root = str(tmp_path / "lake")
+    c.run_convert_events_to_lake(spark, f"{odd}/customer_events.parquet", root)
+    day = dt.date(2026, 1, 15)
+    part = c.read_lake_dates(spark, root, day, day, ["South"])
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "event_date" in plan.split("PartitionFilters")[1][:300]
+    con_rows = spark.read.parquet(f"{odd}/customer_events.parquet").where(
+        "CAST(event_ts AS DATE) = DATE'2026-01-15' AND region = 'South'").count()
+    assert part.count() == con_rows
