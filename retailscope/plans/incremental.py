@@ -10,10 +10,10 @@ so late events land in earlier dates without recomputing the rest, and a
 writer never overwrites what readers are reading. The current state of a
 date is its folder with the highest batch.
 
-The applied batches are the batch folders present. Re-applying a batch
-changes nothing: a date that already holds that batch (or a later one) is
-skipped, and rows written twice by a retried write are dropped as copies
-when read.
+The applied batches are the batch folders present; each run starts from the
+latest batch held by every date. Re-applying a batch changes nothing: a date
+that already holds that batch (or a later one) is skipped, and rows written
+twice by a retried write are dropped as copies when read.
 """
 
 from __future__ import annotations
@@ -108,6 +108,15 @@ def current_state(stored: DataFrame) -> DataFrame:
             .drop("_latest").dropDuplicates([*KEYS, "batch"]))
 
 
+def latest_batches(spark: SparkSession, store: str) -> dict:
+    """The latest batch held by each stored event date (a calendar-sized map)."""
+    stored = _stored(spark, store)
+    if stored is None:
+        return {}
+    return {r["event_date"]: r["b"] for r in
+            stored.groupBy("event_date").agg(F.max("batch").alias("b")).collect()}
+
+
 def applied_batches(spark: SparkSession, store: str) -> list[dt.date]:
     stored = _stored(spark, store)
     if stored is None:
@@ -116,35 +125,45 @@ def applied_batches(spark: SparkSession, store: str) -> list[dt.date]:
 
 
 def apply_batch(spark: SparkSession, delta: DataFrame, store: str, batch: dt.date,
-                dates: list | None = None, maybe_seen: bool = True) -> None:
+                dates: list | None = None, latest: dict | None = None) -> dict:
     """Merge one batch's state rows (``delta``, all with this ``batch``) into
-    the stored rollup.
-
-    One write: the touched dates' current state plus the batch's state,
-    re-aggregated and appended as the ``batch`` folder of each touched date.
-    The touched dates of one landing day are few (bounded by the calendar):
-    only their folders are read, and the set is broadcast. ``maybe_seen=False``
-    (the batch is newer than every applied one) skips looking for dates that
-    already hold it.
+    the stored rollup; returns the updated map of latest batch per date.
+
+    One write: for each touched date that does not already hold this batch (or
+    a later one), its current state folder plus the batch's state, re-aggregated
+    and appended as the date's ``batch`` folder. Only those few folders are
+    read (a landing day touches few dates, bounded by the calendar).
     """
     if dates is None:
         dates = [r["event_date"] for r in delta.select("event_date").distinct().collect()]
-    stored = _stored(spark, store, dates)
-    if stored is None:
-        merged = delta
+    if latest is None:
+        latest = latest_batches(spark, store)
+    todo = [d for d in dates if d not in latest or latest[d] < batch]
+    if not todo:
+        return latest
+    base = f"{store}/rollup"
+    paths = [f"{base}/event_date={_date_folder(d)}/batch={latest[d].isoformat()}"
+             for d in todo if d in latest]
+    fresh = delta
+    if len(todo) < len(dates):
+        keep = F.lit(False)
+        for d in todo:
+            keep = keep | (F.col("event_date").isNull() if d is None
+                           else F.col("event_date") == F.lit(d))
+        fresh = delta.where(keep)
+    if paths:
+        old = (spark.read.schema(STATE_SCHEMA).option("basePath", base).parquet(*paths)
+               .select(*STATE_COLUMNS).dropDuplicates([*KEYS, "batch"]))
+        merged = merge_states(old.unionByName(fresh), batch)
     else:
-        old = current_state(stored)
-        both = old.unionByName(delta)
-        if maybe_seen:
-            # Dates already holding this batch (or a later one) are left alone.
-            seen = old.where(F.col("batch") >= F.lit(batch)).select(
-                F.col("event_date").alias("_d")).distinct()
-            both = both.join(F.broadcast(seen), both["event_date"].eqNullSafe(seen["_d"]), "left_anti")
-        merged = merge_states(both, batch)
+        merged = fresh
     # One landing day's merged state is small (its dates x regions x types):
     # one task writes it, one file per touched date.
     (merged.coalesce(1).write.mode("append")
-     .partitionBy("event_date", "batch").parquet(f"{store}/rollup"))
+     .partitionBy("event_date", "batch").parquet(base))
+    updated = dict(latest)
+    updated.update({d: batch for d in todo})
+    return updated
 
 
 def run_incremental_rollup(spark: SparkSession, events_location: str, store: str,
@@ -152,9 +171,9 @@ def run_incremental_rollup(spark: SparkSession, events_location: str, store: str
     """Apply every landing day (or the given ones) not yet applied, in date order.
 
     The state of all landing days is computed in one pass and checkpointed;
-    each batch then merges its own slice. The latest applied batch is applied
-    again, which is harmless and completes it if an earlier write of it was
-    cut short.
+    each batch then merges its own slice. A batch is skipped for every date
+    that already holds it, so re-running after a failure completes a batch
+    whose write was cut short without counting anything twice.
     """
     events = spark.read.schema(RAW_EVENTS_SCHEMA).parquet(events_location)
     ensure_checkpoint_dir(spark)
@@ -165,15 +184,15 @@ def run_incremental_rollup(spark: SparkSession, events_location: str, store: str
         touched.setdefault(r["batch"], []).append(r["event_date"])
     if batches is None:
         batches = sorted(b for b in touched if b is not None)
-    done = applied_batches(spark, store)
-    redo = done[-1] if done else None
+    latest = latest_batches(spark, store)
+    before = set(applied_batches(spark, store))
     applied = []
     for b in sorted(batches):
-        if b in done and b != redo:
+        dates = touched.get(b, [])
+        if all(d in latest and latest[d] >= b for d in dates):
             continue
-        apply_batch(spark, deltas.where(F.col("batch") == F.lit(b)), store, b, touched.get(b, []),
-                    maybe_seen=redo is not None and b <= redo)
-        if b not in done:
+        latest = apply_batch(spark, deltas.where(F.col("batch") == F.lit(b)), store, b, dates, latest)
+        if b not in before:
             applied.append(b)
     return applied
 
