@@ -24,6 +24,7 @@ from retailscope.contract import RAW_EVENTS_SCHEMA
 from retailscope.functions.columns import is_bad_amount
 from retailscope.operators import cells as cl
 from retailscope.operators import events as ev
+from retailscope.operators.skew import HOT_KEY_MIN_ROWS, flag_member_split, hot_keys
 from retailscope.plans.curation import LAKE_COLUMNS, LAKE_SCHEMA
 from retailscope.plans.rollup import ROLLUP_COLUMNS, ROLLUP_SCHEMA
 from retailscope.sources.tables import CELL_PUTS_SCHEMA
@@ -94,20 +95,26 @@ def read_event_type_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_quality_monitor(spark: SparkSession, source: str, profiles: DataFrame, sink: str,
                           checkpoint: str, trigger: dict | None = None,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None,
+                          hot_key_min_rows: int = HOT_KEY_MIN_ROWS) -> StreamingQuery:
     """Running violation counts of the event rules.
 
     One query, so every count covers the same arrived rows: all rows feed the
     row count and the foreign-key and minimum rules, and the first row of each
     event id (streaming de-duplication; a null id is one value) feeds the
-    distinct count. Counts only grow.
+    distinct count. Counts only grow. Customers that already hold at least
+    ``hot_key_min_rows`` landed rows when the query starts are checked against
+    a broadcast of their (few) profile ids, so they never pile into one task.
     """
     stream = event_stream(spark, source, max_files_per_trigger)
     known = (profiles.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
              .withColumn("_known", F.lit(True)))
-    rows = (stream.join(known, "customer_id", "left")
+    # Accounts already hot in the landed files are looked up by broadcast.
+    hot = hot_keys(spark.read.schema(RAW_EVENTS_SCHEMA).parquet(source), "customer_id",
+                   hot_key_min_rows)
+    rows = (flag_member_split(stream, "customer_id", known, "_known", hot)
             .select(F.lit(1).alias("rows"), F.lit(0).alias("distinct_ids"),
-                    F.when(F.col("_known").isNull(), 1).otherwise(0).alias("orphans"),
+                    F.when(~F.col("_known"), 1).otherwise(0).alias("orphans"),
                     F.when(is_bad_amount("amount"), 1).otherwise(0).alias("bad_amounts")))
     firsts = (stream.select("event_id").dropDuplicates(["event_id"])
               .select(F.lit(0).alias("rows"), F.lit(1).alias("distinct_ids"),

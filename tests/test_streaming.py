@@ -47,8 +47,9 @@ def test_type_counts_and_monitor(spark, odd, tmp_path):
     check_against_sql(jobs.read_event_type_counts(spark, str(tmp_path / "tc")), odd,
                       curation.EVENT_TYPE_COUNTS_SQL)
     profiles = spark.read.parquet(f"{odd}/customer_profiles.parquet")
+    # A low threshold makes the busiest accounts take the broadcast path.
     jobs.start_quality_monitor(spark, src, profiles, str(tmp_path / "qm"), str(tmp_path / "c2"),
-                               max_files_per_trigger=1).awaitTermination()
+                               max_files_per_trigger=1, hot_key_min_rows=200).awaitTermination()
     check_against_sql(jobs.read_quality_monitor(spark, str(tmp_path / "qm")), odd,
                       jobs.QUALITY_MONITOR_SQL)
 
