@@ -75,13 +75,25 @@ def unquote(c: Column) -> Column:
                   c.substr(F.lit(2), F.length(c) - 2)).otherwise(c)
 
 
+def has_quote(text: Column) -> Column:
+    return F.instr(text, '"') > F.lit(0)
+
+
 def quoted_field(text: Column, i: int) -> Column:
-    """Field ``i`` (1-based) of a well-formed line, quotes removed, empty as null."""
-    return _empty_to_null(unquote(F.regexp_extract(text, WELL_FORMED, i)))
+    """Field ``i`` (1-based) of a well-formed line, quotes removed, empty as null.
+
+    Most lines hold no quote at all: they are split at commas, and only lines
+    with a quote go through the quote-aware pattern.
+    """
+    plain = F.get(F.split(text, ",", -1), i - 1)
+    quoted = unquote(F.regexp_extract(text, WELL_FORMED, i))
+    return _empty_to_null(F.when(has_quote(text), quoted).otherwise(plain))
 
 
 def well_formed(text: Column) -> Column:
-    return text.rlike(WELL_FORMED)
+    """Exactly six fields, each wholly quoted or quote-free."""
+    return F.when(has_quote(text), text.rlike(WELL_FORMED)) \
+        .otherwise(F.size(F.split(text, ",", -1)) == F.lit(N_FIELDS))
 
 
 def typed_fields(df: DataFrame, contract: Contract = DEFAULT_CONTRACT,
@@ -136,7 +148,7 @@ def check_declared_schema(lines: DataFrame, contract: Contract = DEFAULT_CONTRAC
     fields = contract.fields(EVENTS)
     hdr = F.when(is_header(), header_fields(F.col("line")))
     text = strip_cr("line")
-    six = ~is_header() & (text != F.lit("")) & text.rlike(WELL_FORMED)
+    six = ~is_header() & (text != F.lit("")) & well_formed(text)
     aggs = []
     for i, f in enumerate(fields, start=1):
         name = F.get(hdr, i - 1)
