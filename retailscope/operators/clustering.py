@@ -1,9 +1,9 @@
 """K-Means segmentation, its quality scores and per-cluster profiles.
 
-Fits use MLlib's distributed K-Means over cached, standardised vectors; each
+Single fits use MLlib's distributed K-Means over standardised vectors; each
 iteration broadcasts k centres and reduces sums, so memory never grows with
-the data. Restarts are independent fits run concurrently. Cluster numbers are
-renumbered by sorted centre so they do not depend on which start won.
+the data (many starts at once: :mod:`retailscope.operators.multistart`).
+Cluster numbers are renumbered by sorted centre, so they carry no meaning.
 
 Silhouettes:
 
@@ -18,7 +18,6 @@ Silhouettes:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,18 +71,6 @@ def fit_kmeans(vecs: DataFrame, k: int, seed: int, max_iter: int = 20, tol: floa
     return Fit(model, seed, float(model.summary.trainingCost))
 
 
-def best_of(vecs: DataFrame, k: int, n_init: int, seed: int = 42, max_iter: int = 300,
-            tol: float = 1e-4, parallelism: int = 8) -> Fit:
-    """Fit from ``n_init`` seeds (seed, seed+1, ...) and keep the lowest cost.
-
-    Ties go to the earliest seed.
-    """
-    seeds = [seed + i for i in range(n_init)]
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, n_init))) as pool:
-        fits = list(pool.map(lambda s: fit_kmeans(vecs, k, s, max_iter, tol), seeds))
-    return min(fits, key=lambda f: (f.cost, f.seed))
-
-
 def assign(fit: Fit, vecs: DataFrame, label: str = "cluster") -> DataFrame:
     """Label each row, numbering clusters by the sorted order of their centres."""
     centres = [tuple(float(x) for x in c) for c in fit.model.clusterCenters()]
