@@ -145,6 +145,23 @@ def train(labelled: DataFrame, max_texts: int = TRAIN_TEXTS) -> LanguageModel:
     return fit(bags, rows["lang"].to_pylist())
 
 
+def _lettered() -> Column:
+    return F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)).alias("_lettered")
+
+
+def keep_accepted(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+    """The documents whose language is accepted, columns unchanged."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = model.scores(*text_bytes(batch.column("text")))
+            good = (scores.max(axis=1) >= min_score) & (len(model.languages) > 0)
+            good &= batch.column("_lettered").to_numpy(zero_copy_only=False)
+            yield batch.drop_columns(["_lettered"]).filter(pa.array(good))
+
+    return documents.select("*", _lettered()).mapInArrow(run, documents.schema)
+
+
 def predict(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``accepted`` for every whole text.
 
@@ -166,9 +183,7 @@ def predict(documents: DataFrame, model: LanguageModel, min_score: float = MIN_S
                 [batch.column(0), pa.array(names, pa.string()), pa.array(score), pa.array(known & (score >= min_score))],
                 names=["doc_id", "lang_pred", "score", "accepted"])
 
-    text = F.col("text").cast("string")
-    return documents.select(F.col("doc_id").cast("long"), text.alias("text"),
-                            F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered")) \
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _lettered()) \
         .mapInArrow(run, "doc_id long, lang_pred string, score double, accepted boolean")
 
 

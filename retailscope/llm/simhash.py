@@ -104,9 +104,9 @@ def near_duplicates(spark: SparkSession, documents: DataFrame,
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame,
                          shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The document with the least ``doc_id`` of every component, columns unchanged."""
-    kept = near_duplicates(spark, documents, shingle_words) \
-        .where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    copies = written(spark, near_duplicates(spark, documents, shingle_words)
+                     .where("doc_id != component_id").select("doc_id").distinct(), "copies")
+    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

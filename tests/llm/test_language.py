@@ -24,6 +24,9 @@ def test_odd_rows_and_rejection(spark, sf01):
     assert [found[i].lang_pred for i in range(3)] == ["und"] * 3
     assert [found[i].score for i in range(3)] == [0.0] * 3
     assert found[3].lang_pred == found[5].lang_pred == "en" and found[3].accepted
+    kept = language.keep_accepted(spark.createDataFrame(rows, "doc_id long, text string, lang string"), model)
+    assert kept.columns == ["doc_id", "text", "lang"]
+    assert {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if r.accepted}
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
