@@ -11,8 +11,10 @@ of the whole corpus is shorter than ``length``.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,10 @@ from retailscope.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 LENGTH = 4096
-# Word pieces remembered per Python worker (about 150 bytes each).
-CACHED_WORDS = 400_000
+# Words remembered per Python worker (about 200 bytes each).
+CACHED_WORDS = 1_000_000
+# Punctuation that the split pattern always cuts from a letter before it.
+_MARKS = "".join(c for c in string.punctuation if c != "'")
 
 TOKENS = "part int, part_start long, doc_id long, n_tokens long, ids binary"
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -53,17 +57,36 @@ class WordEncoder:
         """Little-endian unsigned 32-bit ids of ``text``."""
         parts = text.replace("\n", " ").split(" ")
         known = self.known
-        new = list({p for p in parts if p not in known})
+        new = {p for p in parts if p not in known}
         if new:
-            if len(known) + len(new) > CACHED_WORDS:
+            if len(known) + 2 * len(new) > CACHED_WORDS:
                 known.clear()
-                new = list(set(parts))
-            for at in range(0, len(new), 10_000):
-                some = new[at:at + 10_000]
-                for word, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                    known[word] = np.array(e.ids, "<u4").tobytes()
+                new = set(parts)
+            self._learn(new)
         return b"".join([known[p] for p in parts])
 
+    def _learn(self, parts: set[str]) -> None:
+        """Remember the ids of ``parts``. Case does not matter, and marks after a
+        letter are tokens of their own, so each plain word is encoded once."""
+        split = {}
+        for part in parts:
+            word = part.rstrip(_MARKS)
+            if not (word and word[-1].isalpha()):
+                word = part
+            split[part] = (word.lower() if word.isascii() else word, part[len(word):])
+        new = list({w for pair in split.values() for w in pair if w not in self.known})
+        for at in range(0, len(new), 10_000):
+            some = new[at:at + 10_000]
+            for word, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = np.array(e.ids, "<u4").tobytes()
+        self.known.update({part: self.known[a] + self.known[b] for part, (a, b) in split.items()})
+
+
+@lru_cache(1)
+def encoder(tokenizer_path: str) -> WordEncoder:
+    """The worker's encoder, which keeps its known words from task to task."""
+    return WordEncoder(tokenizer_path)
+
 
 def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """One row per document: its ids followed by ``end_id``, its partition, and
@@ -71,11 +94,11 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID) ->
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, total = WordEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        words, part, total = encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
-                ids = [encoder.encode(t.as_py() or "") + end for t in some.column(1)]
+                ids = [words.encode(t.as_py() or "") + end for t in some.column(1)]
                 counts = np.array([len(x) // 4 for x in ids], np.int64)
                 starts = total + np.cumsum(counts) - counts
                 total += int(counts.sum())
