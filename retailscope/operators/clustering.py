@@ -8,11 +8,10 @@ Cluster numbers are renumbered by sorted centre, so they carry no meaning.
 Silhouettes:
 
 * squared Euclidean: MLlib's ``ClusteringEvaluator``, linear in the rows;
-* plain Euclidean: not decomposable, so a set of scored points (bounded per
-  pass) is shipped to every task, each task sums distances from them to its
-  own rows per label with NumPy, and the partial sums are reduced by key. With
-  a fixed-size sample this is linear in the table; scoring every point takes
-  one pass per chunk of points (quadratic, as the exact value is).
+* plain Euclidean: not decomposable, so points are packed into blocks and the
+  distances of every pair of blocks are summed per label in tasks with NumPy
+  (quadratic, as the exact value is). A fixed-size sample of scored points makes
+  it linear in the table.
 """
 
 from __future__ import annotations
@@ -21,8 +20,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
+import pyarrow as pa
+from pyspark import StorageLevel, TaskContext
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -32,10 +31,9 @@ from pyspark.sql import types as T
 
 from retailscope.contract import FEATURES
 from retailscope.functions.columns import finite_mean, long_mean
+from retailscope.session import work_path
 
-# Scored points per distributed pass of the plain-Euclidean silhouette: the
-# bound on what is shipped to each task (8 doubles a point).
-SCORED_PER_PASS = 10_000
+# Points per block of the plain-Euclidean silhouette.
 _BLOCK = 2048
 # Points per partition of the vectors that iterative fits run over.
 POINTS_PER_PARTITION = 250_000
@@ -105,62 +103,77 @@ def silhouette_squared(df: DataFrame, cols: Sequence[str], label: str) -> tuple[
     return n, float(ev.evaluate(vectors(scored, cols)))
 
 
-_PARTIAL_SCHEMA = T.StructType([
-    T.StructField("sid", T.LongType()), T.StructField("label", T.LongType()),
-    T.StructField("dsum", T.DoubleType()), T.StructField("n", T.LongType())])
-
-
-def _distance_sums(scored: np.ndarray, cols: Sequence[str], label: str):
-    """Per task: for every scored point and label, the sum of plain Euclidean
-    distances to this task's rows with that label, and their count."""
-    s_norm = (scored * scored).sum(axis=1)
-    sids = np.arange(len(scored), dtype=np.int64)
+def _point_blocks(rows: DataFrame, cols: Sequence[str], labels: Sequence[str]) -> DataFrame:
+    """Rows packed into blocks of at most ``_BLOCK`` points: coordinates and label indices."""
 
     def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            y = pdf[list(cols)].to_numpy(dtype=np.float64)
-            lab = pdf[label].to_numpy(dtype=np.int64)
-            parts = []
-            for lv in np.unique(lab):
-                yl = y[lab == lv]
-                y_norm = (yl * yl).sum(axis=1)
-                sums = np.zeros(len(scored))
-                for b0 in range(0, len(yl), _BLOCK):
-                    yb, nb = yl[b0:b0 + _BLOCK], y_norm[b0:b0 + _BLOCK]
-                    for s0 in range(0, len(scored), _BLOCK):
-                        sb = scored[s0:s0 + _BLOCK]
-                        d2 = s_norm[s0:s0 + _BLOCK, None] + nb[None, :] - 2.0 * (sb @ yb.T)
-                        np.maximum(d2, 0.0, out=d2)
-                        sums[s0:s0 + _BLOCK] += np.sqrt(d2).sum(axis=1)
-                parts.append(pd.DataFrame({"sid": sids, "label": lv, "dsum": sums,
-                                           "n": np.int64(len(yl))}))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-    return run
-
-
-def _score_pass(rows: DataFrame, scored_pdf: pd.DataFrame, cols: Sequence[str],
-                label: str) -> DataFrame:
-    """Silhouette of each scored point against every row of ``rows``."""
-    spark = rows.sparkSession
-    scored = scored_pdf[list(cols)].to_numpy(dtype=np.float64)
-    partial = rows.select(*cols, label).mapInPandas(
-        _distance_sums(scored, cols, label), _PARTIAL_SCHEMA)
-    sums = partial.groupBy("sid", "label").agg(F.sum("dsum").alias("dsum"), F.sum("n").alias("n"))
-    own = spark.createDataFrame(pd.DataFrame({
-        "sid": np.arange(len(scored_pdf), dtype=np.int64),
-        "own": scored_pdf[label].to_numpy(dtype=np.int64)}))
-    j = sums.join(F.broadcast(own), "sid")
-    per = j.groupBy("sid").agg(
-        F.max(F.when(F.col("label") == F.col("own"), F.col("n"))).alias("n_own"),
-        F.max(F.when(F.col("label") == F.col("own"), F.col("dsum"))).alias("d_own"),
-        F.min(F.when(F.col("label") != F.col("own"), F.col("dsum") / F.col("n"))).alias("b"))
-    a = F.col("d_own") / (F.col("n_own") - 1)
-    s = (F.when(F.col("n_own") <= 1, F.lit(0.0))
-         .otherwise((F.col("b") - a) / F.greatest(a, F.col("b"))))
-    return per.select("sid", F.when(F.col("b").isNull(), F.lit(None)).otherwise(s).alias("s"))
+        part, made = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, _BLOCK):
+                table = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.slice(at, _BLOCK).columns])
+                yield pa.RecordBatch.from_pydict({
+                    "block": [(part << 33) + made], "points": [table[:, :len(cols)].astype(np.float64).tobytes()],
+                    "labels": [table[:, len(cols):].astype(np.int64).tobytes()]})
+                made += 1
+
+    path = work_path(rows.sparkSession, "point-blocks")
+    schema = "block long, points binary, labels binary"
+    rows.select(*cols, *labels).mapInArrow(run, schema).write.parquet(path)
+    return rows.sparkSession.read.schema(schema).parquet(path)
+
+
+def _mean_silhouettes(scored: DataFrame, rows: DataFrame, cols: Sequence[str],
+                      labels: Sequence[str]) -> list[float | None]:
+    """Mean plain-Euclidean silhouette of ``scored`` against ``rows``, per labelling.
+
+    ``labels`` hold indices from 0. Distances between two blocks of points are
+    computed once for all labellings, and each point's sums per label are added up
+    over the blocks. None for a labelling with fewer than two labels.
+    """
+    sizes = []
+    for label in labels:
+        counts = dict(rows.groupBy(label).count().collect())
+        sizes.append(np.array([counts.get(i, 0) for i in range(max(counts, default=0) + 1)], np.float64))
+    width = len(cols)
+    unpack = lambda points, label: (np.frombuffer(points, np.float64).reshape(-1, width),
+                                    np.frombuffer(label, np.int64).reshape(-1, len(labels)))
+
+    def distances(batches):
+        for batch in batches:
+            for block, points, own, other_points, other in zip(*(c.to_pylist() for c in batch.columns)):
+                (x, _), (y, of) = unpack(points, own), unpack(other_points, other)
+                square = (x * x).sum(axis=1)[:, None] + (y * y).sum(axis=1) - 2.0 * (x @ y.T)
+                member = np.hstack([of[:, [i]] == np.arange(len(n)) for i, n in enumerate(sizes)])
+                sums = np.sqrt(np.maximum(square, 0.0)) @ member.astype(np.float64)
+                yield pa.RecordBatch.from_pydict({"block": [block], "labels": [own], "sums": [sums.tobytes()]})
+
+    def scores(batches):
+        total: dict = {}
+        for batch in batches:
+            for block, own, sums in zip(*(c.to_pylist() for c in batch.columns)):
+                sums = np.frombuffer(sums, np.float64)
+                total[block] = (own, total[block][1] + sums if block in total else sums)
+        for own, sums in total.values():
+            own, at = np.frombuffer(own, np.int64).reshape(-1, len(labels)), 0
+            sums = sums.reshape(len(own), -1)
+            for i, n in enumerate(sizes):
+                mine, to, rows_ = own[:, i], sums[:, at:at + len(n)], np.arange(len(own))
+                at += len(n)
+                within = to[rows_, mine] / np.maximum(n[mine] - 1, 1)
+                others = np.where(n > 0, to / np.maximum(n, 1), np.inf)
+                others[rows_, mine] = np.inf
+                near = others.min(axis=1)
+                most = np.maximum(within, near)
+                score = np.where((n[mine] > 1) & (most > 0), (near - within) / np.where(most > 0, most, 1.0), 0.0)
+                yield pa.RecordBatch.from_pydict({"labelling": [i], "score": [float(score.sum())], "n": [len(own)]})
+
+    left, right = _point_blocks(scored, cols, labels), _point_blocks(rows, cols, labels)
+    pairs = left.crossJoin(right.select(F.col("points").alias("p"), F.col("labels").alias("l")))
+    found = (pairs.mapInArrow(distances, "block long, labels binary, sums binary").repartition("block")
+             .mapInArrow(scores, "labelling long, score double, n long")
+             .groupBy("labelling").agg(F.sum("score") / F.sum("n")).collect())
+    means = dict(found)
+    return [means.get(i) if (n > 0).sum() > 1 else None for i, n in enumerate(sizes)]
 
 
 def _label_index(df: DataFrame, label: str) -> tuple[DataFrame, int]:
@@ -176,9 +189,11 @@ def silhouette_euclidean(df: DataFrame, cols: Sequence[str], label: str,
                          sample: int | None = None, seed: int = 42) -> tuple[int, int, float | None]:
     """(points, scored, mean silhouette) with plain Euclidean distance.
 
-    ``sample=None`` scores every point; otherwise ``min(points, sample)``
-    points, chosen by a seeded hash of each row (the same input gives the
-    same sample), are each scored against every point.
+    ``sample=None`` scores every point; otherwise ``min(points, sample)`` points,
+    chosen by a seeded hash of their values, are each scored against every point.
+    Points of equal values are interchangeable, so the same table gives the same
+    sample however it is stored. A point at distance 0 from its own and the
+    nearest other label scores 0.
     """
     rows, n_labels = _label_index(df, label)
     rows = rows.select(*cols, "_label_idx").persist(StorageLevel.MEMORY_AND_DISK)
@@ -186,28 +201,19 @@ def silhouette_euclidean(df: DataFrame, cols: Sequence[str], label: str,
         n = rows.count()
         if n_labels < 2 or n == 0:
             return n, n, None
-        keyed = rows.withColumn("_h", F.xxhash64(F.lit(seed), *cols, "_label_idx",
-                                                 F.monotonically_increasing_id()))
-        if sample is not None:
-            chosen = keyed.orderBy("_h").limit(min(n, sample)).toPandas()
-            passes = [chosen]
-        else:
-            n_chunks = max(1, -(-n // SCORED_PER_PASS))
-            passes = [keyed.where(F.pmod(F.col("_h"), F.lit(n_chunks)) == i).toPandas()
-                      for i in range(n_chunks)]
-        scored_total, score_sum = 0, 0.0
-        for chunk in passes:
-            if chunk.empty:
-                continue
-            res = _score_pass(rows, chunk, cols, "_label_idx").agg(
-                F.count("s").alias("c"), F.sum("s").alias("t")).first()
-            scored_total += int(res["c"])
-            score_sum += float(res["t"] or 0.0)
-        return n, scored_total, (score_sum / scored_total if scored_total else None)
+        order = F.xxhash64(F.lit(seed), *cols, "_label_idx")
+        scored = rows if sample is None else rows.orderBy(order, *cols, "_label_idx").limit(sample)
+        return n, n if sample is None else min(n, sample), _mean_silhouettes(scored, rows, cols, ["_label_idx"])[0]
     finally:
         rows.unpersist()
 
 
+def silhouettes_of_labellings(df: DataFrame, cols: Sequence[str], labels: Sequence[str]) -> list[float | None]:
+    """Exact plain-Euclidean mean silhouette of several labellings (indices from 0)
+    of the same points, from one set of distances."""
+    return _mean_silhouettes(df, df, cols, labels)
+
+
 def cluster_profile(df: DataFrame, label: str = "cluster") -> DataFrame:
     """Per label: size and business means in original units."""
     return df.groupBy(label).agg(

@@ -144,68 +144,3 @@ def generate_events(profiles: DataFrame, start: dt.datetime = dt.datetime(2026,
     return ev.select(
         (F.col("first_id") + j).alias("event_id"), "customer_id", "region",
         etype.alias("event_type"), amount.alias("amount"), ts.alias("event_ts"))
-
-
-# Profile generator parameters.
-# Segment shares of generated customers.
-SEGMENT_SHARES = (("Value", 0.30), ("Core", 0.42), ("Affluent", 0.18), ("At Risk", 0.10))
-FIRST_CUSTOMER_ID = 100000
-
-
-def _clip(c: Column, lo: float, hi: float) -> Column:
-    return F.least(F.greatest(c, F.lit(lo)), F.lit(hi))
-
-
-def generate_profiles(spark, n: int = 1200, seed: int = 42,
-                      regions: Sequence[str] = ("Northeast", "South", "Midwest", "West")) -> DataFrame:
-    """``n`` customer profiles with segment-dependent behaviour.
-
-    Logins, purchase frequency, support calls and returns are Poisson counts
-    shifted by segment; income and order value are log-normal; engagement is a
-    linear score of behaviour plus noise; churn is a logistic draw. Draws are
-    hashed per customer, so any partitioning gives the same rows.
-    """
-    key = F.col("customer_id")
-
-    def u(name: str) -> Column:
-        return uniform(seed, name, key)
-
-    def z(name: str) -> Column:
-        return normal(seed, name, key)
-
-    def pois(name: str, lam: float) -> Column:
-        return poisson(F.lit(lam), u(name), z(name + ":z"))
-
-    seg = weighted_choice(u("segment"), SEGMENT_SHARES)
-    is_ = {s: (F.col("seed_segment") == F.lit(s)).cast("int") for s, _ in SEGMENT_SHARES}
-    region = F.element_at(F.array(*[F.lit(r) for r in regions]),
-                          (F.floor(u("region") * len(regions)) + 1).cast("int"))
-    base = (spark.range(n).select((F.col("id") + F.lit(FIRST_CUSTOMER_ID)).alias("customer_id"))
-            .withColumn("seed_segment", seg))
-    counts = base.select(
-        "customer_id", region.alias("region"), "seed_segment",
-        _clip(pois("logins", 18.0) + 8 * is_["Affluent"] - 6 * is_["At Risk"], 0, 90)
-        .cast("long").alias("digital_logins_30d"),
-        _clip(pois("frequency", 4.2) + 2 * is_["Core"] + 3 * is_["Affluent"] - 2 * is_["At Risk"], 0, 20)
-        .cast("long").alias("purchase_frequency_30d"),
-        _clip(pois("calls", 1.4) + is_["At Risk"] * (F.floor(u("extra_calls") * 4) + 2), 0, 12)
-        .cast("long").alias("support_calls_90d"),
-        _clip(pois("returns", 0.5) + 2 * is_["At Risk"], 0, 8).cast("long").alias("returns_90d"),
-        F.round(_clip(F.exp(F.lit(math.log(6500.0)) + F.lit(0.45) * z("income")), 2200, 25000), 2)
-        .alias("monthly_income"),
-        (F.floor(u("tenure") * 144) + 1).cast("long").alias("tenure_months"),
-        F.round(_clip(F.exp(F.lit(math.log(85.0)) + F.lit(0.5) * z("order_value"))
-                      * F.when(F.col("seed_segment") == "Affluent", F.lit(1.8)).otherwise(F.lit(1.0)),
-                      10, 1200), 2).alias("avg_order_value"),
-        is_["At Risk"].alias("_at_risk"))
-    engagement = F.round(_clip(
-        F.lit(35.0) + 1.2 * F.col("digital_logins_30d") + 4 * F.col("purchase_frequency_30d")
-        - 5 * F.col("support_calls_90d") - 3 * F.col("returns_90d") + 8 * z("engagement"), 0, 100), 2)
-    logit = (F.lit(-3.1) + 0.24 * F.col("support_calls_90d") + 0.31 * F.col("returns_90d")
-             - 0.035 * F.col("digital_logins_30d") - 0.018 * F.col("tenure_months")
-             + 0.9 * F.col("_at_risk"))
-    churn = (u("churn") < F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))).cast("long")
-    return counts.select(
-        "customer_id", "region", "seed_segment", "monthly_income", "tenure_months",
-        "digital_logins_30d", "purchase_frequency_30d", "avg_order_value", "support_calls_90d",
-        "returns_90d", engagement.alias("engagement_score"), churn.alias("churned"))

@@ -1,33 +1,26 @@
-"""Incremental daily rollup: apply one landing day of events at a time.
-
-The stored rollup keeps mergeable state per (event_date, region, event_type):
-row count, the decimal sum of finite amounts, the double sum and count of
-NaN or infinite amounts, and the count of non-null amounts. It is Parquet
-partitioned by ``event_date`` and, below that, by the ``batch`` (landing day)
-that last rewrote the date: applying a batch re-aggregates only the dates it
-touches and writes each as a new ``batch=`` folder holding the whole date,
-so late events land in earlier dates without recomputing the rest, and a
-writer never overwrites what readers are reading. The current state of a
-date is its folder with the highest batch.
-
-The applied batches are the batch folders present; each run starts from the
-latest batch held by every date. Re-applying a batch changes nothing: a date
-that already holds that batch (or a later one) is skipped, and rows written
-twice by a retried write are dropped as copies when read.
+"""Incremental daily rollup: each landing day's own share, merged when read.
+
+The store is partitioned by ``batch``, the landing day. A folder holds the
+mergeable state of that day's rows per (event_date, region, event_type): row
+count, the decimal sum of finite amounts, the double sum and count of NaN or
+infinite amounts, and the count of non-null amounts. Days can be applied in any
+order and again: applying a day replaces only its own folder. A day is due when
+its number of landed rows differs from what its folder counts, so rows that
+land late, on an old or an already applied day, are never lost.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailscope.contract import RAW_EVENTS_SCHEMA
 from retailscope.functions.columns import event_date, is_finite, is_purchase
 from retailscope.plans.rollup import ROLLUP_COLUMNS
-from retailscope.session import ensure_checkpoint_dir, work_path
+from retailscope.session import work_path
 from retailscope.sources import tables
 
 KEYS = ["event_date", "region", "event_type"]
@@ -63,14 +56,12 @@ def batch_states(events: DataFrame) -> DataFrame:
             .select(*STATE_COLUMNS))
 
 
-def merge_states(states: DataFrame, batch: dt.date) -> DataFrame:
-    return (states.groupBy(*KEYS).agg(
-        F.sum("event_count").alias("event_count"),
-        F.sum("amount_sum").cast("decimal(38,6)").alias("amount_sum"),
-        F.sum("special_sum").alias("special_sum"),
-        F.sum("special_count").alias("special_count"),
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state per event date, region and type from those of all landing days."""
+    return states.groupBy(*KEYS).agg(
+        F.sum("event_count").alias("event_count"), F.sum("amount_sum").alias("amount_sum"),
+        F.sum("special_sum").alias("special_sum"), F.sum("special_count").alias("special_count"),
         F.sum("amount_count").alias("amount_count"))
-        .withColumn("batch", F.lit(batch)).select(*STATE_COLUMNS))
 
 
 def rollup_from_state(state: DataFrame) -> DataFrame:
@@ -82,128 +73,47 @@ def rollup_from_state(state: DataFrame) -> DataFrame:
                         .alias("revenue")).select(*ROLLUP_COLUMNS)
 
 
-def _date_folder(d: dt.date | None) -> str:
-    return "__HIVE_DEFAULT_PARTITION__" if d is None else d.isoformat()
-
-
-def _stored(spark: SparkSession, store: str, dates: list | None = None) -> DataFrame | None:
-    """Stored state rows, of all dates or only of ``dates`` (only their
-    folders are listed)."""
-    base = f"{store}/rollup"
-    path = base if dates is None else \
-        f"{base}/event_date={{{','.join(_date_folder(d) for d in dates)}}}"
-    try:
-        return (spark.read.schema(STATE_SCHEMA).option("basePath", base).parquet(path)
-                .select(*STATE_COLUMNS))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
-def current_state(stored: DataFrame) -> DataFrame:
-    """Per event date, the rows of its latest batch (copies dropped)."""
-    latest = F.max("batch").over(Window.partitionBy("event_date"))
-    return (stored.withColumn("_latest", latest).where(F.col("batch") == F.col("_latest"))
-            .drop("_latest").dropDuplicates([*KEYS, "batch"]))
-
-
-def latest_batches(spark: SparkSession, store: str) -> dict:
-    """The latest batch held by each stored event date (a calendar-sized map)."""
-    stored = _stored(spark, store)
-    if stored is None:
-        return {}
-    return {r["event_date"]: r["b"] for r in
-            stored.groupBy("event_date").agg(F.max("batch").alias("b")).collect()}
-
-
-def applied_batches(spark: SparkSession, store: str) -> list[dt.date]:
-    stored = _stored(spark, store)
-    if stored is None:
-        return []
-    return sorted(r["batch"] for r in stored.select("batch").distinct().collect())
-
-
-def apply_batch(spark: SparkSession, delta: DataFrame, store: str, batch: dt.date,
-                dates: list | None = None, latest: dict | None = None) -> dict:
-    """Merge one batch's state rows (``delta``, all with this ``batch``) into
-    the stored rollup; returns the updated map of latest batch per date.
-
-    One write: for each touched date that does not already hold this batch (or
-    a later one), its current state folder plus the batch's state, re-aggregated
-    and appended as the date's ``batch`` folder. Only those few folders are
-    read (a landing day touches few dates, bounded by the calendar).
-    """
-    if dates is None:
-        dates = [r["event_date"] for r in delta.select("event_date").distinct().collect()]
-    if latest is None:
-        latest = latest_batches(spark, store)
-    todo = [d for d in dates if d not in latest or latest[d] < batch]
-    if not todo:
-        return latest
-    base = f"{store}/rollup"
-    paths = [f"{base}/event_date={_date_folder(d)}/batch={latest[d].isoformat()}"
-             for d in todo if d in latest]
-    fresh = delta
-    if len(todo) < len(dates):
-        keep = F.lit(False)
-        for d in todo:
-            keep = keep | (F.col("event_date").isNull() if d is None
-                           else F.col("event_date") == F.lit(d))
-        fresh = delta.where(keep)
-    if paths:
-        old = (spark.read.schema(STATE_SCHEMA).option("basePath", base).parquet(*paths)
-               .select(*STATE_COLUMNS).dropDuplicates([*KEYS, "batch"]))
-        merged = merge_states(old.unionByName(fresh), batch)
-    else:
-        merged = fresh
-    # One landing day's merged state is small (its dates x regions x types):
-    # one task writes it, one file per touched date.
-    (merged.coalesce(1).write.mode("append")
-     .partitionBy("event_date", "batch").parquet(base))
-    updated = dict(latest)
-    updated.update({d: batch for d in todo})
-    return updated
+def due_batches(spark: SparkSession, events: DataFrame, store: str) -> list[dt.date]:
+    """Landing days whose number of rows differs from what the store counts.
+    Reads only the landing time of the events."""
+    landed = events.groupBy(F.to_date("ingest_ts").alias("batch")).count().collect()
+    exists = _has_files(spark, store)
+    stored = {} if not exists else {r[0]: r[1] for r in _stored(spark, store).groupBy("batch")
+                                    .agg(F.sum("event_count")).collect()}
+    return sorted(b for b, n in landed if b is not None and stored.get(b) != n)
+
+
+def _has_files(spark: SparkSession, store: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(store)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def _stored(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(STATE_SCHEMA).parquet(store)
 
 
 def run_incremental_rollup(spark: SparkSession, events_location: str, store: str,
                            batches: list[dt.date] | None = None) -> list[dt.date]:
-    """Apply every landing day (or the given ones) not yet applied, in date order.
-
-    The state of all landing days is computed in one pass and checkpointed;
-    each batch then merges its own slice. A batch is skipped for every date
-    that already holds it, so re-running after a failure completes a batch
-    whose write was cut short without counting anything twice.
-    """
+    """Apply every landing day that is due, or those of ``batches`` that are;
+    returns the days applied. Only their events are aggregated."""
     events = spark.read.schema(RAW_EVENTS_SCHEMA).parquet(events_location)
-    ensure_checkpoint_dir(spark)
-    deltas = batch_states(events).checkpoint(eager=True)
-    # Which dates each landing day touches: a calendar-sized table.
-    touched: dict = {}
-    for r in deltas.select("batch", "event_date").distinct().collect():
-        touched.setdefault(r["batch"], []).append(r["event_date"])
-    if batches is None:
-        batches = sorted(b for b in touched if b is not None)
-    latest = latest_batches(spark, store)
-    before = set(applied_batches(spark, store))
-    applied = []
-    for b in sorted(batches):
-        dates = touched.get(b, [])
-        if all(d in latest and latest[d] >= b for d in dates):
-            continue
-        latest = apply_batch(spark, deltas.where(F.col("batch") == F.lit(b)), store, b, dates, latest)
-        if b not in before:
-            applied.append(b)
-    return applied
+    due = due_batches(spark, events, store)
+    if batches is not None:
+        due = [b for b in due if b in set(batches)]
+    if due:
+        states = batch_states(events.where(F.to_date("ingest_ts").isin(due)))
+        (states.repartition("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(store))
+    return due
 
 
 def read_incremental_rollup(spark: SparkSession, store: str) -> DataFrame:
-    return rollup_from_state(current_state(spark.read.schema(STATE_SCHEMA)
-                                           .parquet(f"{store}/rollup")))
+    """The daily rollup of all rows applied so far."""
+    return rollup_from_state(merge_states(_stored(spark, store)))
 
 
 def incremental_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """The daily rollup built by applying every landing day in order."""
+    """The daily rollup built from the landing days' own shares."""
     store = work_path(spark, "incremental_rollup")
     run_incremental_rollup(spark, tables.table_path(root, "customer_events"), store)
     return read_incremental_rollup(spark, store)

@@ -27,8 +27,7 @@ from retailscope.sources import tables
 log = logging.getLogger(__name__)
 
 Z = [f"z_{f}" for f in FEATURES]
-# Above this many points, model selection scores a fixed-size sample.
-EXACT_SILHOUETTE_POINTS = 20_000
+# Points that the sampled silhouette scores.
 SAMPLE_POINTS = 10_000
 
 
@@ -106,24 +105,22 @@ def silhouette_euclidean_sampled(spark: SparkSession, root: str, label: str = "s
     return spark.createDataFrame([(n, m, s)], "points bigint, sampled bigint, silhouette double")
 
 
-def model_selection(z: DataFrame, ks=range(2, 7), n_init: int = 15, seed: int = 42,
-                    exact_limit: int = EXACT_SILHOUETTE_POINTS) -> tuple[list, dict]:
+def model_selection(z: DataFrame, ks=range(2, 7), n_init: int = 15,
+                    seed: int = 42) -> tuple[list, dict]:
     """Fit every k from ``n_init`` starts in one set of passes, keep the best
-    start per k, and score its labels by plain-Euclidean silhouette (exact up
-    to ``exact_limit`` points, else a fixed-size sample).
+    start per k, and score its labels on all points by plain-Euclidean silhouette.
 
     Returns ([(k, silhouette, scored points)], {k: best run}).
     """
     z = z.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = z.count()
-        sample = None if n <= exact_limit else SAMPLE_POINTS
         best = ms.best_runs(ms.fit_many(z, Z, list(ks), n_init, seed))
-        out = []
+        labelled = z.select(*Z)
         for k in ks:
-            labelled = ms.label_points(z, Z, best[k].centers)
-            _, m, s = cl.silhouette_euclidean(labelled, Z, "cluster", sample=sample)
-            out.append((k, s, m))
+            labelled = ms.label_points(labelled, Z, best[k].centers, f"cluster_{k}")
+        scores = cl.silhouettes_of_labellings(labelled, Z, [f"cluster_{k}" for k in ks])
+        out = [(k, s, n) for k, s in zip(ks, scores)]
     finally:
         z.unpersist()
     return out, best

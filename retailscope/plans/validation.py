@@ -13,6 +13,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailscope.contract import EVENTS, PROFILES, REGIONS, RAW_EVENTS_SCHEMA
 from retailscope.operators import insights, quality
@@ -100,8 +101,11 @@ def run_quarantine(spark: SparkSession, root: str, output_location: str) -> str:
 
 
 def read_zone(spark: SparkSession, location: str, zone: str) -> DataFrame:
-    df = spark.read.parquet(f"{location}/zone={zone}")
+    """The events of one zone; none if no event went there."""
     cols = [f.name for f in RAW_EVENTS_SCHEMA.fields]
+    schema = T.StructType([*RAW_EVENTS_SCHEMA.fields, T.StructField("reason", T.StringType()),
+                           T.StructField("zone", T.StringType())])
+    df = spark.read.schema(schema).parquet(location).where(F.col("zone") == zone)
     return df.select(*cols, "reason") if zone == "quarantine" else df.select(*cols)
 
 

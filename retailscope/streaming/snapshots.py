@@ -24,7 +24,7 @@ from retailscope.sources import lake
 def snapshot_writer(sink: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function storing each batch's full result as a snapshot."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(lake.version_path(sink, batch_id + 1))
+        batch.repartition(1).write.mode("overwrite").parquet(lake.version_path(sink, batch_id + 1))
         lake.publish(batch.sparkSession, sink, batch_id + 1)
     return write
 

@@ -1,19 +1,13 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the tables."""
+"""Shared fixtures: one local Spark session and the folders of the test tables."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("customer_profiles", "customer_events", "event_lines", "cell_puts",
-          "contract_fields", "cell_families")
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -49,43 +43,3 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
-
-
-def rows_equal(spark_rows, duck_rows, rel=1e-9) -> None:
-    """Compare two row multisets; doubles within a relative tolerance."""
-    a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
-    b = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_key)
-    assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
-    for x, y in zip(a, b):
-        assert len(x) == len(y)
-        for u, v in zip(x, y):
-            if isinstance(u, float) and isinstance(v, float):
-                assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-6), (x, y)
-            else:
-                assert u == v, (x, y)
-
-
-def check_against_sql(spark_df, root: str, sql: str) -> None:
-    con = duck(root)
-    rows_equal([tuple(r) for r in spark_df.collect()], con.execute(sql).fetchall())

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import check_against_sql, rows_equal
+from table_checks import check_against_sql, rows_equal
 
 from retailscope.plans import curation as c
 

@@ -53,21 +53,9 @@ def test_type_shares_and_volume_at_scale(spark, sf01):
     assert abs(n / cust.count() - expect) / expect < 0.02
 
 
-def test_generated_profiles_pass_the_contract(spark):
-    from retailscope.operators import quality
-    from retailscope.operators.synthetic import generate_events, generate_profiles
-    prof = generate_profiles(spark, 20_000, seed=7)
-    pdf = prof.toPandas()
-    assert len(pdf) == 20_000 and pdf["customer_id"].is_unique
-    assert pdf["customer_id"].min() == 100000
-    shares = pdf["seed_segment"].value_counts(normalize=True)
-    for seg, share in [("Value", 0.30), ("Core", 0.42), ("Affluent", 0.18), ("At Risk", 0.10)]:
-        assert abs(shares[seg] - share) < 0.02
-    assert pdf["engagement_score"].between(0, 100).all()
-    assert pdf["monthly_income"].between(2200, 25000).all()
-    assert pdf["tenure_months"].between(1, 144).all()
-    assert pdf.groupby("seed_segment")["churned"].mean()["At Risk"] > pdf["churned"].mean()
-    checks = quality.validate_dataset(prof, generate_events(prof)).collect()
-    assert all(r.passed for r in checks), [r for r in checks if not r.passed]
-    again = generate_profiles(spark, 20_000, seed=7).repartition(5).collect()
-    assert sorted(map(tuple, again)) == sorted(map(tuple, prof.collect()))
+def test_regions_are_copied_as_they_are(spark, sf01):
+    made = generate.generate_customer_events(spark, sf01).select("customer_id", "region").distinct()
+    profiles = spark.read.parquet(f"{sf01}/customer_profiles.parquet").select("region").distinct()
+    known = {r.region for r in profiles.collect()}
+    found = {r.region for r in made.collect()}
+    assert found <= known and any(r and r.startswith(" ") for r in found)

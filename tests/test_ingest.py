@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import check_against_sql
+from table_checks import check_against_sql
 from pyspark.sql import Row
 
 from retailscope.operators import lines as ln

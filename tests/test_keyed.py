@@ -3,7 +3,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import check_against_sql
+from table_checks import check_against_sql
 from pyspark.sql import Row
 
 from retailscope.operators import cells as cl

@@ -2,7 +2,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import duck
+from pyspark.sql import functions as F
+from table_checks import duck
 from pyspark.sql import Row
 
 from retailscope.contract import PROFILES_SCHEMA, RAW_EVENTS_SCHEMA
@@ -52,3 +53,13 @@ def test_first_reason_wins(spark):
             (None, "missing_event_id"), (1, "bad_amount"), (1, "duplicate_event_id"),
             (2, "unknown_customer"), (3, "unknown_customer"), (4, "bad_amount"),
             (5, "bad_amount"), (6, None)], key=str)
+
+
+def test_no_bad_event_gives_an_empty_quarantine(spark, tmp_path):
+    from retailscope.contract import RAW_EVENTS_SCHEMA
+    from retailscope.plans import validation
+
+    events = spark.createDataFrame([], RAW_EVENTS_SCHEMA)
+    events.withColumn("reason", F.lit(None).cast("string")).withColumn("zone", F.lit("clean")) \
+        .write.partitionBy("zone").parquet(str(tmp_path / "zones"))
+    assert validation.read_zone(spark, str(tmp_path / "zones"), "quarantine").count() == 0

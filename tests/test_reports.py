@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import check_against_sql
+from table_checks import check_against_sql
 
 from retailscope.plans import reports as r
 from retailscope.plans import validation as v

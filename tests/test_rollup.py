@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import check_against_sql
+from table_checks import check_against_sql
 from pyspark.sql import Row
 
 from retailscope.contract import RAW_EVENTS_SCHEMA

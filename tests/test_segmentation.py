@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from conftest import check_against_sql
+from table_checks import check_against_sql
 
 from retailscope.contract import FEATURES
 from retailscope.operators import clustering as cl
@@ -106,3 +106,40 @@ def test_multistart_runs_reach_mllib_quality(spark, sf01):
     assert best[4].cost <= mllib * 1.01
     # Final centres sit within the convergence tolerance of the cluster means.
     assert abs(cl.wcss(labelled, s.Z) - best[4].cost) < 1e-4 * best[4].cost
+
+
+def _slow_silhouette(x, label):
+    import numpy as np
+    d, total = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2)), 0.0
+    for i, own in enumerate(label):
+        mine = label == own
+        within = d[i, mine].sum() / max(1, mine.sum() - 1)
+        near = min(d[i, label == other].mean() for other in set(label) - {own})
+        if mine.sum() > 1 and max(within, near) > 0:
+            total += (near - within) / max(within, near)
+    return total / len(x)
+
+
+def test_silhouettes_over_many_blocks_match_brute_force(spark, monkeypatch):
+    import numpy as np
+    monkeypatch.setattr(cl, "_BLOCK", 37)
+    rng = np.random.default_rng(1)
+    x = np.round(rng.normal(size=(300, 2)), 1)
+    a, b = (x[:, 0] > 0).astype(int), rng.integers(0, 4, 300)
+    rows = [(float(p), float(q), int(i), int(j)) for (p, q), i, j in zip(x, a, b)]
+    df = spark.createDataFrame(rows, "x double, y double, a long, b long").repartition(5)
+    found = cl.silhouettes_of_labellings(df, ["x", "y"], ["a", "b"])
+    assert np.allclose(found, [_slow_silhouette(x, a), _slow_silhouette(x, b)])
+    sampled = {cl.silhouette_euclidean(df.repartition(n), ["x", "y"], "a", sample=50)[2] for n in (1, 4, 9)}
+    assert max(sampled) - min(sampled) < 1e-9
+
+
+def test_coincident_points_score_zero(spark):
+    df = spark.createDataFrame([(1.0, "a"), (1.0, "a"), (1.0, "b"), (1.0, "b")], "x double, lab string")
+    assert cl.silhouette_euclidean(df, ["x"], "lab") == (4, 4, 0.0)
+
+
+def test_selection_picks_the_highest_score(spark, sf001):
+    rows = s.select_cluster_count(spark, sf001).collect()
+    assert [r.k for r in rows] == [2, 3, 4, 5, 6] and sum(r.selected for r in rows) == 1
+    assert max(rows, key=lambda r: r.silhouette_score).selected

@@ -3,7 +3,7 @@ from __future__ import annotations
 import os
 import shutil
 
-from conftest import check_against_sql, duck
+from table_checks import check_against_sql, duck
 from pyspark.sql import functions as F
 
 from retailscope.plans import curation, rollup
