@@ -141,7 +141,9 @@ def train(labelled: DataFrame, max_texts: int = TRAIN_TEXTS) -> LanguageModel:
 
     rows = usable.join(F.broadcast(chosen), "doc_id", "left_semi") \
         .mapInArrow(bag, "doc_id long, lang string, bag binary").toArrow().sort_by("doc_id")
-    bags = np.array([np.frombuffer(x, np.float16) for x in rows["bag"].to_pylist()]).reshape(-1, BUCKETS)
+    chunks = rows["bag"].cast(pa.large_binary()).chunks
+    data, _ = text_bytes(pa.concat_arrays(chunks or [pa.array([], pa.large_binary())]))
+    bags = data.view(np.float16).reshape(-1, BUCKETS)  # the column's own memory, not a copy
     return fit(bags, rows["lang"].to_pylist())
 
 

@@ -25,10 +25,11 @@ _powers: tuple[np.ndarray, np.ndarray] | None = None
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of a string column and each row's offsets in them; nulls are empty."""
+    """Bytes of a string or binary column and each row's offsets in them; nulls are empty."""
     if column.null_count:
         column = pc.fill_null(column, "")
-    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    large = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)
+    width = np.int64 if large else np.int32
     if len(column) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
