@@ -140,11 +140,16 @@ def train(labelled: DataFrame, max_texts: int = TRAIN_TEXTS) -> LanguageModel:
                 [batch.column(0), batch.column(2), pa.array(rows, pa.binary())], names=["doc_id", "lang", "bag"])
 
     rows = usable.join(F.broadcast(chosen), "doc_id", "left_semi") \
-        .mapInArrow(bag, "doc_id long, lang string, bag binary").toArrow().sort_by("doc_id")
-    chunks = rows["bag"].cast(pa.large_binary()).chunks
-    data, _ = text_bytes(pa.concat_arrays(chunks or [pa.array([], pa.large_binary())]))
-    bags = data.view(np.float16).reshape(-1, BUCKETS)  # the column's own memory, not a copy
-    return fit(bags, rows["lang"].to_pylist())
+        .mapInArrow(bag, "doc_id long, lang string, bag binary").toArrow()
+    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
+    labels = rows["lang"].to_numpy()[order].tolist()
+    bags, place, at = np.empty((len(order), BUCKETS), np.float16), np.argsort(order), 0
+    for chunk in rows["bag"].chunks:
+        bags[place[at:at + len(chunk)]] = text_bytes(chunk)[0].view(np.float16).reshape(-1, BUCKETS)
+        at += len(chunk)
+    rows = chunk = None
+    pa.default_memory_pool().release_unused()
+    return fit(bags, labels)
 
 
 def _lettered() -> Column:
