@@ -103,10 +103,18 @@ def near_duplicates(spark: SparkSession, documents: DataFrame,
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame,
                          shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The document with the least ``doc_id`` of every component, columns unchanged."""
-    copies = written(spark, near_duplicates(spark, documents, shingle_words)
-                     .where("doc_id != component_id").select("doc_id").distinct(), "copies")
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    """The document with the least ``doc_id`` of every component, columns unchanged.
+
+    Of repeated rows one stays. Different texts under one ``doc_id`` all stay if
+    one of them does, so that no text is lost; rows without an id stay too.
+    """
+    ids = near_duplicates(spark, documents, shingle_words).groupBy("doc_id").agg(
+        (F.max("component_id") == F.col("doc_id")).alias("stays"), F.count("*").alias("n"))
+    special = written(spark, ids.where("doc_id IS NOT NULL AND (NOT stays OR n > 1)"), "copies")
+    single = documents.join(special.select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+    repeated = documents.join(special.where("stays").select("doc_id"), "doc_id", "left_semi") \
+        .select(*documents.columns).dropDuplicates(["doc_id", "text"])
+    return single.union(repeated)
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

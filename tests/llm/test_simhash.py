@@ -72,3 +72,11 @@ def test_components_of_a_long_chain(spark):
 def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(spark, documents).count() == 0
+
+
+def test_repeated_rows_and_ids_lose_no_text(spark):
+    a, b = "first made up text of some words", "another invented sentence that differs"
+    rows = [(1, a, 0), (1, a, 0), (2, a, 0), (3, a, 0), (3, b, 0), (None, b, 0)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, n int")
+    kept = [tuple(r) for r in simhash.drop_near_duplicates(spark, documents).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a, 0), (3, a, 0), (3, b, 0), (None, b, 0)], key=str)
