@@ -4,7 +4,8 @@ A rule names a host and a path prefix; it covers the host and its subdomains,
 and the longest rule that fits decides. URLs that no rule covers are judged by
 gradient-boosted trees over lexical features of the URL alone: length, depth,
 digit ratio, character entropy, parameter count and how often URLs with the
-same host suffix are blocked. The trees are trained from labelled URLs.
+same host suffix are blocked. The trees are trained from labelled URLs; the
+suffix shares are counted over all of these.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailscope.llm.components import written
 from retailscope.sources.tables import read_table
 
 # Most labelled URLs the trees are trained on, taken by a hash of the URL.
 TRAIN_URLS = 20_000
-SUFFIX_BUCKETS = 256
+# Host suffixes whose blocked share is a feature, by their number of labels.
+SUFFIXES = {"top_suffix": 1, "site_suffix": 2}
 FEATURES = ["url_length", "host_length", "host_labels", "path_length", "depth", "digit_ratio",
             "hyphens", "parameters", "entropy", "top_suffix_rate", "site_suffix_rate"]
 
@@ -67,9 +70,9 @@ def rule_columns(rules: tuple[Rule, ...] | list[Rule]) -> tuple[Column, Column]:
     return pick(str), pick(lambda r: r.verdict)
 
 
-def _suffix(labels: int) -> Column:
-    """Bucket of the host's last ``labels`` labels."""
-    return F.pmod(F.xxhash64(F.substring_index("host", ".", -labels)), F.lit(SUFFIX_BUCKETS)).cast("int")
+def _suffix(name: str) -> Column:
+    """The host's last labels, as many as suffix ``name`` has."""
+    return F.substring_index("host", ".", -SUFFIXES[name]).alias(name)
 
 
 def _entropy(text: Column) -> Column:
@@ -80,13 +83,18 @@ def _entropy(text: Column) -> Column:
     return F.aggregate(letters, F.lit(0.0), lambda total, c: total - share(c) * F.log2(share(c)))
 
 
-def lexical_features(urls: DataFrame, rates: dict[int, list[float]], url: str = "url") -> DataFrame:
+def suffix_rates(labelled: DataFrame, name: str, prior: float) -> DataFrame:
+    """Blocked share of every host suffix of ``labelled``, drawn towards ``prior`` where URLs are few."""
+    return labelled.groupBy(_suffix(name)).agg(
+        ((F.sum("blocked") + 10 * prior) / (F.count("*") + 10)).alias(f"{name}_rate"))
+
+
+def lexical_features(urls: DataFrame, rates: dict[str, DataFrame], prior: float, url: str = "url") -> DataFrame:
     """Add the columns of ``FEATURES`` to rows with ``url``, ``host`` and ``path``.
 
-    ``rates`` has the blocked share by bucket of the host's last one and two labels.
+    ``rates`` has the blocked share by host suffix; suffixes it lacks get ``prior``.
     """
     text = F.coalesce(F.col(url), F.lit(""))
-    rate = lambda n: F.split(F.lit(",".join(map(str, rates[n]))), ",").cast("array<double>")[_suffix(n)]
     columns = {
         "url_length": F.length(text), "host_length": F.length("host"),
         "host_labels": F.size(F.split("host", r"\.")), "path_length": F.length("path"),
@@ -94,41 +102,40 @@ def lexical_features(urls: DataFrame, rates: dict[int, list[float]], url: str =
         "digit_ratio": F.regexp_count(text, F.lit("[0-9]")) / F.greatest(F.length(text), F.lit(1)),
         "hyphens": F.regexp_count("host", F.lit("-")),
         "parameters": F.regexp_count(text, F.lit("[?&][^=&#]+=")), "entropy": _entropy(text),
-        "top_suffix_rate": rate(1), "site_suffix_rate": rate(2),
     }
+    for name, table in rates.items():
+        urls = urls.withColumn(name, _suffix(name)).join(table, name, "left").drop(name)
+        columns[f"{name}_rate"] = F.coalesce(f"{name}_rate", F.lit(prior))
     return urls.withColumns({k: c.cast("double") for k, c in columns.items()})
 
 
 class UrlModel(NamedTuple):
-    """Trees and suffix rates; without trees every URL gets ``prior``."""
+    """Trees and blocked shares by host suffix; without trees every URL gets ``prior``."""
 
     trees: GBTClassificationModel | None
-    rates: dict[int, list[float]]
+    rates: dict[str, DataFrame]
     prior: float
 
 
 def train(labelled: DataFrame, max_urls: int = TRAIN_URLS) -> UrlModel:
-    """Fit on at most ``max_urls`` rows of ``labelled``: ``url``, ``host``,
-    ``path`` and ``blocked`` (0 or 1). Labels of one kind, or none, give a
-    model that answers their share."""
-    rows = labelled.select("url", "host", "path", F.col("blocked").cast("double")) \
-        .where("blocked IS NOT NULL").orderBy(F.xxhash64("url"), "url").limit(max_urls)
-    rows = rows.coalesce(1).persist()
+    """Fit on the rows of ``labelled`` (``url``, ``host``, ``path``, ``blocked``)
+    whose ``blocked`` is 0 or 1, not null. All of them count for the suffix
+    shares, at most ``max_urls`` for the trees. Labels of one kind, or none,
+    give a model that answers their share."""
+    rows = labelled.select("url", "host", "path", F.col("blocked").cast("double")).where("blocked IS NOT NULL")
+    n, blocked = rows.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
+    prior = blocked / n if n else 0.0
+    if blocked in (0, n):
+        return UrlModel(None, {}, prior)
+    rates = {name: written(rows.sparkSession, suffix_rates(rows, name, prior), name) for name in SUFFIXES}
+    sample = rows.orderBy(F.xxhash64("url"), "url").limit(max_urls).coalesce(1).persist()
     try:
-        n, blocked = rows.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
-        prior, rates = blocked / n if n else 0.0, {}
-        for labels in (1, 2):
-            rates[labels] = [prior] * SUFFIX_BUCKETS
-            for bucket, count, hits in rows.groupBy(_suffix(labels)).agg(F.count("*"), F.sum("blocked")).collect():
-                rates[labels][bucket] = (hits + 10 * prior) / (count + 10)
-        if blocked in (0, n):
-            return UrlModel(None, rates, prior)
         table = VectorAssembler(inputCols=FEATURES, outputCol="features") \
-            .transform(lexical_features(rows, rates)).select("features", "blocked")
+            .transform(lexical_features(sample, rates, prior)).select("features", "blocked")
         trees = GBTClassifier(labelCol="blocked", maxIter=10, maxDepth=4, stepSize=0.3, seed=1)
         return UrlModel(trees.fit(table), rates, prior)
     finally:
-        rows.unpersist()
+        sample.unpersist()
 
 
 def judge(urls: DataFrame, model: UrlModel, rules: tuple[Rule, ...] | list[Rule] = ()) -> DataFrame:
@@ -143,7 +150,7 @@ def judge(urls: DataFrame, model: UrlModel, rules: tuple[Rule, ...] | list[Rule]
         scored = urls.withColumn("blocked_score", F.lit(model.prior))
     else:
         assembled = VectorAssembler(inputCols=FEATURES, outputCol="features") \
-            .transform(lexical_features(urls, model.rates))
+            .transform(lexical_features(urls, model.rates, model.prior))
         scored = model.trees.transform(assembled) \
             .withColumn("blocked_score", vector_to_array("probability")[1])
     return scored.select(*kept, rule.alias("rule"), "blocked_score", F.coalesce(
@@ -151,9 +158,9 @@ def judge(urls: DataFrame, model: UrlModel, rules: tuple[Rule, ...] | list[Rule]
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Every page's host, path, deciding rule and verdict. The rules label the
-    URLs the trees learn from: blocked by a rule, or not."""
+    """Every page's host, path, deciding rule and verdict. The trees learn from the
+    URLs that a rule allows or blocks, and judge those that no rule covers."""
     pages = with_parts(read_table(spark, root, "pages").select("page_id", "url"))
     _, verdict = rule_columns(RULES)
-    model = train(pages.withColumn("blocked", verdict.eqNullSafe("block").cast("double")))
+    model = train(pages.withColumn("blocked", (verdict == "block").cast("double")))
     return judge(pages, model, RULES).select("page_id", "host", "path", "rule", "verdict", "blocked_score")

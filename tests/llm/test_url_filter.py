@@ -42,3 +42,26 @@ def test_labels_of_one_kind_and_none(spark):
     urls = uf.with_parts(spark.createDataFrame([("http://a.org/", 0), (None, 0)], "url string, blocked int"))
     for labelled in (urls, urls.limit(0)):
         assert {r.verdict for r in uf.judge(urls, uf.train(labelled)).collect()} == {"allow"}
+
+
+def test_pages_without_a_rule_are_judged_by_their_likeness(spark, tmp_path):
+    """Long addresses full of digits are blocked by rule, short ones allowed; the
+    addresses of example.net have no rule."""
+    long = lambda i: f"{i * 7919 % 10**6:06d}/{i * 104729 % 10**8:08d}?id={i * 31337}&v=2"
+    rows = [f"https://site{i % 9}.com/de/{long(i)}" for i in range(150)]
+    rows += [f"https://site{i % 9}.com/fr/{'abcdefghij'[i % 10] * 3}" for i in range(150)]
+    free = [f"https://example.net/xx/{long(i)}" for i in range(150)]
+    free += [f"https://example.net/xx/{'abcdefghij'[i % 10] * 3}" for i in range(150)]
+    spark.createDataFrame(list(enumerate(rows + free)), "page_id long, url string") \
+        .write.parquet(str(tmp_path / "pages.parquet"))
+    judged = {r.page_id: r for r in uf.page_verdicts(spark, str(tmp_path)).collect()}
+    assert len(judged) == 600 and all(judged[i].rule is None for i in range(300, 600))
+    assert [judged[i].verdict for i in range(300, 600)] == ["block"] * 150 + ["allow"] * 150
+
+
+def test_suffix_shares_count_every_labelled_url(spark):
+    """Sites differ in nothing but how often they are blocked; few of their URLs are sampled."""
+    rows = [(f"http://s{site}.org/{i:03d}", int(site % 2)) for site in range(100, 160) for i in range(50)]
+    urls = uf.with_parts(spark.createDataFrame(rows, "url string, blocked int"))
+    judged = uf.judge(urls, uf.train(urls, max_urls=60)).collect()
+    assert all((r.verdict == "block") == bool(r.blocked) for r in judged)
