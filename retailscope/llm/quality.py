@@ -1,8 +1,8 @@
 """Document quality: plain text rules, then a hashed n-gram likelihood ratio.
 
-Every word and word pair falls into one of ``BUCKETS`` buckets. Two multinomials
-over the buckets are counted: one from trusted target documents, one from the
-whole raw corpus. A document's score is the mean log-likelihood ratio of its
+Every word and word pair falls into one of many buckets, whose number grows with
+the corpus. Two multinomials over the buckets are counted: one from all trusted
+target documents, one from the whole raw corpus. A document's score is the mean log-likelihood ratio of its
 n-grams, so long and short texts compare. Every fifth trusted document is left
 out of the counts; a document is kept when it scores at least as high as all
 but the lowest ``TRUSTED_LOSS`` of those.
@@ -11,7 +11,6 @@ All work is done by Spark's own expressions.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
@@ -19,14 +18,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailscope.llm.components import written
 from retailscope.sources.tables import read_table
 
+# Fewest buckets, and bytes of text for each further one.
 BUCKETS = 1 << 15
-# Most trusted documents the target counts are taken from, by a hash of their id.
-TRUSTED_DOCUMENTS = 20_000
+BUCKET_BYTES = 1 << 10
+# Tables of up to so many rows are sent to all executors for a join; larger ones are shuffled.
+BROADCAST_ROWS = 1 << 20
 TRUSTED_LOSS = 0.01
 # Added to every bucket's count, as a share of the mean count.
 SMOOTHING = 0.1
+# Ratios are kept as whole numbers of this size, so that sums don't depend on their order.
+UNIT = 1e-4
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
@@ -75,19 +79,17 @@ def _repeated_words(hashes: Column) -> Column:
         windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(covered(w))))
 
 
-def rule_counts(documents: DataFrame, score: Callable[[Column], Column] | None = None) -> DataFrame:
+def rule_counts(documents: DataFrame, *kept: Column) -> DataFrame:
     """Per document (``doc_id``, ``text``): words, characters in words, symbols,
     repeated lines, words in repeated windows, and whether these fail.
 
-    ``score`` adds a column computed from the word hashes. A null text counts as
-    empty. Other columns are ignored.
+    A null text counts as empty. Of other columns, only ``kept`` are in the result.
     """
-    score = score or (lambda hashes: F.lit(None).cast("double"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     plain = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit("")), _SYMBOLS, F.col("text"))
     of_words = lambda tokens: _with(word_hashes(tokens), lambda h: F.struct(
         F.size(h).alias("n_words"), F.length(F.array_join(tokens, "")).alias("word_chars"),
-        _repeated_words(h).alias("n_repeat_words"), score(h).alias("score")))
+        _repeated_words(h).alias("n_repeat_words"), h.alias("hashes")))
     counted = documents.select(F.col("doc_id").cast("long"), _text().alias("text")).select(
         "doc_id", _with(words(F.col("text")), of_words).alias("w"),
         (F.length("text") - F.length(plain)).alias("n_symbols"),
@@ -95,52 +97,76 @@ def rule_counts(documents: DataFrame, score: Callable[[Column], Column] | None =
     long = lambda name: F.col(name).cast("long").alias(name.removeprefix("w."))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     return counted.select("doc_id", long("w.n_words"), long("w.word_chars"), long("n_symbols"), long("n_dup_lines"),
-                          long("w.n_repeat_words"), "w.score").withColumn("base_failed", failed)
+                          long("w.n_repeat_words"), *kept).withColumn("base_failed", failed)
 
 
-class QualityModel(NamedTuple):
-    """Log-likelihood ratio of every bucket and the least score that is kept."""
+def _grams(hashes: Column) -> Column:
+    """Hashes of all words and word pairs."""
+    return F.concat(hashes, pair_hashes(hashes))
 
-    ratios: list[float]
-    threshold: float
 
-    def score(self, hashes: Column) -> Column:
-        """Mean log-likelihood ratio of the n-grams of word hashes; 0 without words."""
-        ratios = F.split(F.lit(",".join(f"{r:.4f}" for r in self.ratios)), ",").cast("array<double>")
-        of = lambda h: F.get(ratios, F.pmod(h, F.lit(len(self.ratios))).cast("int"))
-        total = F.aggregate(F.concat(hashes, pair_hashes(hashes)), F.lit(0.0), lambda total, h: total + of(h))
-        return total / F.greatest(2 * F.size(hashes), F.lit(1))
+def _bucket(buckets: int) -> Column:
+    return F.pmod("gram", F.lit(buckets)).alias("bucket")
 
 
-def fit(documents: DataFrame, trusted: DataFrame, max_trusted: int = TRUSTED_DOCUMENTS,
-        buckets: int = BUCKETS) -> QualityModel:
+class QualityModel(NamedTuple):
+    """Log-likelihood ratio by bucket (``bucket``, ``ratio`` in ``UNIT``) and the
+    least score that is kept. Without ratios every document scores 0."""
+
+    ratios: DataFrame | None
+    buckets: int
+    threshold: float | None
+    broadcast_rows: int = BROADCAST_ROWS
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Replace ``hashes``, the word hashes of each row, by ``score``: the mean
+        log-likelihood ratio of the row's n-grams, 0 without words."""
+        kept = [c for c in rows.columns if c != "hashes"]
+        if self.ratios is None:
+            return rows.select(*kept, F.lit(0.0).alias("score"))
+        # A row's other columns go with its first n-gram only, to keep the rest small.
+        grams = rows.withColumn("row", F.monotonically_increasing_id()) \
+            .select("row", *kept, F.posexplode_outer(_grams(F.col("hashes"))).alias("at", "gram"))
+        first = F.coalesce("at", F.lit(0)) == 0
+        grams = grams.select("row", _bucket(self.buckets), *[F.when(first, F.col(c)).alias(c) for c in kept])
+        total = F.coalesce(F.sum("ratio"), F.lit(0)) * UNIT
+        return grams.join(_sized(self.ratios, self.buckets, self.broadcast_rows), "bucket", "left").groupBy("row") \
+            .agg(*[F.max(c).alias(c) for c in kept], (total / F.greatest(F.count("bucket"), F.lit(1))).alias("score")) \
+            .drop("row")
+
+
+def _sized(table: DataFrame, rows: int, broadcast_rows: int) -> DataFrame:
+    """``table``, of at most ``rows`` rows, for the right side of a join."""
+    return F.broadcast(table) if rows <= broadcast_rows else table
+
+
+def fit(documents: DataFrame, trusted: DataFrame, buckets: int | None = None,
+        broadcast_rows: int = BROADCAST_ROWS) -> QualityModel:
     """Count both multinomials over ``documents`` (``doc_id``, ``text``).
 
-    ``trusted`` has the ``doc_id`` of good documents; at most ``max_trusted`` of
-    them are used. Without any, every document scores 0 and is kept.
+    ``trusted`` has the ``doc_id`` of good documents; all of them are used.
+    Without any, every document scores 0 and is kept.
     """
-    ids = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-    ids = F.broadcast(ids.withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0)
-                      .withColumn("trusted", F.when(~F.col("held"), 1)))
+    spark = documents.sparkSession
     rows = documents.select("doc_id", _text().alias("text"))
-    grams = _with(word_hashes(words(F.col("text"))), lambda h: F.concat(h, pair_hashes(h)))
-    counted = (rows.join(ids, "doc_id", "left").select("trusted", F.explode(grams).alias("gram"))
-               .groupBy(F.pmod("gram", F.lit(buckets)).cast("int")).agg(F.count("*"), F.count("trusted")).collect())
-    raw, target = [0] * buckets, [0] * buckets
-    for bucket, n, n_trusted in counted:
-        raw[bucket], target[bucket] = n, n_trusted
-    if not sum(target):
-        return QualityModel([0.0] * buckets, 0.0)
-
-    def shares(counts: list[int]) -> list[float]:
-        added = SMOOTHING * sum(counts) / buckets
-        return [(c + added) / (sum_counts + added * buckets) for sum_counts in [sum(counts)] for c in counts]
-
-    model = QualityModel([math.log(t / r) for t, r in zip(shares(target), shares(raw))], 0.0)
-    scores = rows.join(ids.where("held"), "doc_id").select(
-        _with(word_hashes(words(F.col("text"))), model.score).alias("score"))
-    threshold = scores.agg(F.percentile("score", F.lit(TRUSTED_LOSS))).first()[0]
-    return model._replace(threshold=-math.inf if threshold is None else threshold)
+    if buckets is None:
+        size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        buckets = max(BUCKETS, 1 << (size // BUCKET_BYTES).bit_length())
+    ids = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct() \
+        .withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0)
+    ids = _sized(ids, ids.count(), broadcast_rows)
+    grams = _with(word_hashes(words(F.col("text"))), _grams)
+    counts = written(spark, rows.join(ids, "doc_id", "left").select("held", F.explode(grams).alias("gram"))
+                     .groupBy(_bucket(buckets)).agg(F.count("*").alias("raw"), F.count_if(~F.col("held")).alias("target")),
+                     "gram_counts")
+    raw, target = counts.agg(F.sum("raw"), F.sum("target")).first()
+    if not target:
+        return QualityModel(None, buckets, None)
+    share = lambda name, total: (F.col(name) + SMOOTHING * total / buckets) / total
+    ratio = F.round(F.log(share("target", target) / share("raw", raw)) / UNIT).cast("long")
+    model = QualityModel(counts.select("bucket", ratio.alias("ratio")), buckets, None, broadcast_rows)
+    held = rows.join(ids.where("held"), "doc_id").select(word_hashes(words(F.col("text"))).alias("hashes"))
+    return model._replace(threshold=model.score(held).agg(F.percentile("score", F.lit(TRUSTED_LOSS))).first()[0])
 
 
 def judge(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -149,8 +175,10 @@ def judge(documents: DataFrame, model: QualityModel) -> DataFrame:
     A document that fails the rules is not kept; any other is kept when its
     score reaches the threshold. Repeated rows give repeated results.
     """
-    counted = rule_counts(documents, model.score)
-    return counted.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= model.threshold))
+    scored = model.score(rule_counts(documents, F.col("w.hashes")))
+    good = F.lit(True) if model.threshold is None else F.col("score") >= model.threshold
+    return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score",
+                         "base_failed", (~F.col("base_failed") & good).alias("kept"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

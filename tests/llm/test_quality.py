@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from retailscope.llm import quality
 
 
@@ -47,3 +49,31 @@ def test_without_trusted_documents_only_the_rules_decide(spark):
     model = quality.fit(documents, documents.limit(0))
     assert {r.doc_id: r.kept for r in quality.judge(documents, model).collect()} == {1: True, 2: False}
     assert quality.judge(documents.limit(0), model).count() == 0
+
+
+def test_every_trusted_document_counts(spark):
+    """The last of 24,000 trusted documents, by the hash of their id, have words of their own."""
+    ids = spark.range(48_000).withColumnRenamed("id", "doc_id").withColumn("at", F.xxhash64("doc_id"))
+    trusted = ids.where("doc_id % 2 = 0")
+    last = [r.at for r in trusted.orderBy("at").select("at").collect()][21_000]
+    kind = F.when(F.col("doc_id") % 2 == 1, "bad").when(F.col("at") > last, "late").otherwise("early")
+    word = lambda k: F.concat(kind, F.pmod(F.xxhash64("doc_id", k), F.lit(200)).cast("string"))
+    documents = ids.select("doc_id", kind.alias("kind"),
+                           F.array_join(F.transform(F.sequence(F.lit(1), F.lit(60)), word), " ").alias("text"))
+    judged = quality.judge(documents, quality.fit(documents, trusted)).join(documents.drop("text"), "doc_id")
+    kept = {r.kind: r.share for r in judged.groupBy("kind").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept["bad"] == 0 and kept["early"] > 0.9 and kept["late"] > 0.9
+
+
+def test_more_text_gets_more_buckets_and_shuffled_tables_change_nothing(spark, monkeypatch):
+    rng = random.Random(2)
+    rows = [(i // 2, " ".join(f"w{rng.randrange(900)}" for _ in range(rng.randrange(90)))) for i in range(300)]
+    documents = spark.createDataFrame(rows + [(None, None), (5, "")], "doc_id long, text string")
+    trusted = documents.where("doc_id % 3 = 1").select("doc_id")
+    monkeypatch.setattr(quality, "BUCKETS", 8)
+    monkeypatch.setattr(quality, "BUCKET_BYTES", 4)
+    few, all_ = quality.fit(documents.where("doc_id < 20"), trusted), quality.fit(documents, trusted)
+    assert 8 < few.buckets < all_.buckets
+    results = [sorted(map(str, quality.judge(documents, m).collect()))
+               for m in (all_, quality.fit(documents, trusted, broadcast_rows=0))]
+    assert len(results[0]) == 302 and results[0] == results[1]
