@@ -131,10 +131,12 @@ def read_loss_text(formatted: Column, spans: Column) -> Column:
 
 
 def format_conversations(spark: SparkSession, turns: DataFrame) -> DataFrame:
-    """Plain conversations formatted whole: ``conv_id``, ``formatted``, ``loss_spans``."""
-    messages = written(spark, thread_links(turns), "messages")
+    """Plain conversations formatted whole: ``conv_id``, ``formatted``, ``loss_spans``.
+    Turns with a null ``conv_id`` are one conversation."""
+    # A null meets no other in a join; a struct that holds one does.
+    messages = written(spark, thread_links(turns).withColumn("tree", F.struct("tree")), "messages")
     return format_branches(messages, branches(spark, messages)) \
-        .select(F.col("tree").alias("conv_id"), "formatted", "loss_spans")
+        .select(F.col("tree.tree").alias("conv_id"), "formatted", "loss_spans")
 
 
 def digests(formatted: DataFrame) -> DataFrame:

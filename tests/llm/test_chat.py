@@ -26,6 +26,12 @@ def test_formatting_can_be_read_back(spark):
     assert not texts
 
 
+def test_a_null_conversation_id_loses_no_turns(spark):
+    rows = [(None, 0, "user", "hello"), (None, 1, "assistant", "hi"), (4, 0, "user", "bye")]
+    found = chat.digests(chat.format_conversations(spark, spark.createDataFrame(rows, TURNS))).collect()
+    assert {r.conv_id: r.n_turns for r in found} == {None: 2, 4: 1}
+
+
 def test_branches_of_a_tree(spark):
     #        1 -> 2 -> 4 (score 9), 1 -> 3 -> 5 -> 6; 7 alone; 8 <-> 9 a loop; 10 answers an unknown message
     rows = [("t", 1, None, 1.0), ("t", 2, 1, 1.0), ("t", 3, 1, 2.0), ("t", 4, 2, 9.0), ("t", 5, 3, None), ("t", 6, 5, 3.0),
