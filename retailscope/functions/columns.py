@@ -1,8 +1,7 @@
 """Column expressions shared by the operators.
 
-Money and scores are doubles in the tables, but sums and means over them are
-taken through decimals so totals do not depend on partitioning or row order;
-NaN and infinities keep their double-arithmetic meaning.
+Money and scores are doubles in the tables and are summed as doubles, so no size
+of amount overflows or rounds away.
 """
 
 from __future__ import annotations
@@ -12,9 +11,6 @@ from pyspark.sql import functions as F
 
 from retailscope.contract import PURCHASE
 
-# Scale of the decimal used for order-independent sums of money and scores.
-SUM_SCALE = 6
-
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -47,30 +43,16 @@ def is_bad_amount(c: str | Column, minimum: float = 0.0) -> Column:
     return c.isNull() | F.isnan(c) | (c < F.lit(minimum))
 
 
-def exact_sum(c: str | Column, scale: int = SUM_SCALE) -> Column:
-    """Sum of a double column that does not depend on row order.
-
-    Finite values are summed as decimals; if the group holds NaN or an
-    infinity, the result is the double sum of those values (so any NaN gives
-    NaN). Nulls are skipped; all-null gives null.
-    """
+def finite_sum(c: str | Column) -> Column:
+    """Sum skipping null and NaN; null when nothing is left."""
     c = col(c)
-    finite = is_finite(c)
-    dec = F.sum(F.when(finite, c.cast(f"decimal(38,{scale})")))
-    special = F.sum(F.when(~finite, c))
-    return F.when(F.count(F.when(~finite, F.lit(1))) > 0, special).otherwise(dec.cast("double"))
+    return F.sum(F.when(~F.isnan(c), c))
 
 
-def finite_sum(c: str | Column, scale: int = SUM_SCALE) -> Column:
-    """Order-independent sum skipping null and NaN; null when nothing is left."""
-    c = col(c)
-    return exact_sum(F.when(~F.isnan(c), c), scale)
-
-
-def finite_mean(c: str | Column, scale: int = SUM_SCALE) -> Column:
+def finite_mean(c: str | Column) -> Column:
     """Mean over non-null, non-NaN values; null when there are none."""
     c = col(c)
-    return F.try_divide(finite_sum(c, scale), F.count(F.when(~F.isnan(c), c)))
+    return F.avg(F.when(~F.isnan(c), c))
 
 
 def long_mean(c: str | Column) -> Column:
@@ -79,21 +61,14 @@ def long_mean(c: str | Column) -> Column:
     return F.try_divide(F.sum(c).cast("double"), F.count(c))
 
 
-def sql_exact_sum(x: str) -> str:
-    """SQL text of :func:`exact_sum` for an expression ``x`` (for SQL checks)."""
-    return (f"CASE WHEN count(*) FILTER (WHERE NOT isfinite({x})) > 0 "
-            f"THEN sum({x}) FILTER (WHERE NOT isfinite({x})) "
-            f"ELSE CAST(sum(CAST(CASE WHEN isfinite({x}) THEN {x} END AS DECIMAL(38,6))) AS DOUBLE) END")
-
-
 def sql_finite_sum(x: str) -> str:
-    """SQL text of :func:`finite_sum`."""
-    return sql_exact_sum(f"(CASE WHEN NOT isnan({x}) THEN {x} END)")
+    """SQL text of :func:`finite_sum` for an expression ``x`` (for SQL checks)."""
+    return f"sum(CASE WHEN NOT isnan({x}) THEN {x} END)"
 
 
 def sql_finite_mean(x: str) -> str:
     """SQL text of :func:`finite_mean`."""
-    return f"({sql_finite_sum(x)}) / NULLIF(count(*) FILTER (WHERE NOT isnan({x})), 0)"
+    return f"avg(CASE WHEN NOT isnan({x}) THEN {x} END)"
 
 
 def sql_long_mean(x: str) -> str:
@@ -107,9 +82,9 @@ def two_decimals(c: str | Column) -> Column:
 
 
 # Text forms accepted for typed fields of raw files.
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def parse_integer(text: Column) -> Column:

@@ -122,13 +122,17 @@ def _point_blocks(rows: DataFrame, cols: Sequence[str], labels: Sequence[str]) -
     return rows.sparkSession.read.schema(schema).parquet(path)
 
 
+def _block_sums(block: int, labels: bytes, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"block": [block], "labels": [labels], "sums": [sums.tobytes()]})
+
+
 def _mean_silhouettes(scored: DataFrame, rows: DataFrame, cols: Sequence[str],
                       labels: Sequence[str]) -> list[float | None]:
     """Mean plain-Euclidean silhouette of ``scored`` against ``rows``, per labelling.
 
     ``labels`` hold indices from 0. Distances between two blocks of points are
     computed once for all labellings, and each point's sums per label are added up
-    over the blocks. None for a labelling with fewer than two labels.
+    over the blocks, first within each task. None for a labelling with fewer than two labels.
     """
     sizes = []
     for label in labels:
@@ -139,13 +143,19 @@ def _mean_silhouettes(scored: DataFrame, rows: DataFrame, cols: Sequence[str],
                                     np.frombuffer(label, np.int64).reshape(-1, len(labels)))
 
     def distances(batches):
+        # All pairs of a block follow each other, so its sums leave the task once.
+        done = None
         for batch in batches:
             for block, points, own, other_points, other in zip(*(c.to_pylist() for c in batch.columns)):
                 (x, _), (y, of) = unpack(points, own), unpack(other_points, other)
                 square = (x * x).sum(axis=1)[:, None] + (y * y).sum(axis=1) - 2.0 * (x @ y.T)
                 member = np.hstack([of[:, [i]] == np.arange(len(n)) for i, n in enumerate(sizes)])
                 sums = np.sqrt(np.maximum(square, 0.0)) @ member.astype(np.float64)
-                yield pa.RecordBatch.from_pydict({"block": [block], "labels": [own], "sums": [sums.tobytes()]})
+                if done and done[0] != block:
+                    yield _block_sums(*done)
+                done = (block, own, done[2] + sums if done and done[0] == block else sums)
+        if done:
+            yield _block_sums(*done)
 
     def scores(batches):
         total: dict = {}

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailscope.contract import EVENT_COLUMNS, FUNNEL_STAGES, PURCHASE
-from retailscope.functions.columns import (event_date, exact_sum, is_purchase,
-                                           revenue)
+from retailscope.functions.columns import event_date, is_purchase, revenue
 
 DEDUP_COLUMNS = ("event_id", "customer_id", "region", "event_type", "amount", "event_ts")
 
@@ -47,7 +46,7 @@ def daily_revenue(events: DataFrame, dims: Sequence[str] = ("region", "event_typ
     groups (nulls skipped, NaN propagates) and 0.0 in every other group.
     """
     keys = ["event_date", *dims]
-    rev = exact_sum("amount")
+    rev = F.sum("amount")
     if "event_type" in dims:
         rev = F.when(is_purchase("event_type", kind), rev).otherwise(F.lit(0.0))
         src = with_event_date(events).select(*keys, "amount")
@@ -65,7 +64,7 @@ def daily_event_summary(events: DataFrame,
     keys = ["event_date", *dims]
     return (with_event_date(events).select(*keys, "amount").groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("event_count"),
-                 exact_sum("amount").alias("total_amount")))
+                 F.sum("amount").alias("total_amount")))
 
 
 def region_type_summary(events: DataFrame) -> DataFrame:
@@ -73,7 +72,7 @@ def region_type_summary(events: DataFrame) -> DataFrame:
     ``region`` and ``event_type``."""
     return (drop_null_keys(events).groupBy("region", "event_type")
             .agg(F.count(F.lit(1)).alias("event_count"),
-                 exact_sum("amount").alias("total_amount")))
+                 F.sum("amount").alias("total_amount")))
 
 
 def count_by_event_type(events: DataFrame, by: str = "event_type") -> DataFrame:

@@ -222,11 +222,10 @@ def read_lake_dates(spark: SparkSession, lake_location: str, start, end,
     """Events of the latest lake version with ``start <= event_date <= end``
     (and, optionally, in ``regions``). The predicates are on partition
     columns, so only the matching folders are listed and read."""
-    df = lake.read_version(spark, lake_location, LAKE_SCHEMA)
-    df = df.where((F.col("event_date") >= F.lit(start)) & (F.col("event_date") <= F.lit(end)))
+    folders = F.col("event_date").between(F.lit(start), F.lit(end))
     if regions is not None:
-        df = df.where(F.col("region").isin(list(regions)))
-    return df
+        folders = folders & F.col("region").isin(list(regions))
+    return lake.read_version(spark, lake_location, LAKE_SCHEMA, where=folders)
 
 
 def convert_events_to_partitioned_parquet(spark: SparkSession, root: str) -> DataFrame:

@@ -5,13 +5,16 @@ after that write has committed is the version published by appending a
 marker row to ``<lake>/_published``. Readers resolve the highest published
 version, so they never see a version (or a partition) half written, and a
 failed or retried write leaves the published state untouched.
+
+Partition folders can't tell empty text from null. Rows whose partition column is
+empty carry that in a column of their files, so they read back as written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +46,31 @@ def publish(spark: SparkSession, lake: str, version: int) -> None:
      .write.mode("append").json(_markers(lake)))
 
 
+def _empty_mark(column: str) -> str:
+    return f"_{column}_empty"
+
+
+def write_partitions(df: DataFrame, location: str, partition_by: Sequence[str]) -> None:
+    """Replace ``location`` with ``df``, partitioned and with empty text kept."""
+    texts = [c for c, kind in df.dtypes if kind == "string" and c in partition_by]
+    marked = df.select("*", *[F.when(F.col(c) == "", True).alias(_empty_mark(c)) for c in texts])
+    (marked.hint("rebalance", *partition_by).write.mode("overwrite")
+     .partitionBy(*partition_by).parquet(location))
+
+
+def read_partitions(spark: SparkSession, location: str, schema: T.StructType,
+                    where: Column | None = None) -> DataFrame:
+    """Read what ``write_partitions`` wrote. ``where`` is applied to the partition
+    folders, so only matching ones are read."""
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    marks = [T.StructField(_empty_mark(c), T.BooleanType()) for c in texts]
+    df = spark.read.schema(T.StructType([*schema.fields, *marks])).parquet(location)
+    if where is not None:
+        df = df.where(where)
+    text = lambda c: F.when(F.col(_empty_mark(c)), F.lit("")).otherwise(F.col(c)).alias(c)
+    return df.select(*[text(f.name) if f.name in texts else f.name for f in schema.fields])
+
+
 def write_version(df: DataFrame, lake: str, partition_by: Sequence[str]) -> int:
     """Write ``df`` as the next version of ``lake`` and publish it.
 
@@ -53,18 +81,16 @@ def write_version(df: DataFrame, lake: str, partition_by: Sequence[str]) -> int:
     spark = df.sparkSession
     current = latest_version(spark, lake)
     version = 1 if current is None else current + 1
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
-     .partitionBy(*partition_by).parquet(version_path(lake, version)))
+    write_partitions(df, version_path(lake, version), partition_by)
     publish(spark, lake, version)
     return version
 
 
 def read_version(spark: SparkSession, lake: str, schema: T.StructType,
-                 version: int | None = None) -> DataFrame:
+                 version: int | None = None, where: Column | None = None) -> DataFrame:
     """Read a published version (the latest by default) with ``schema``."""
     if version is None:
         version = latest_version(spark, lake)
         if version is None:
             raise FileNotFoundError(f"no published version in {lake}")
-    cols = [f.name for f in schema.fields]
-    return spark.read.schema(schema).parquet(version_path(lake, version)).select(*cols)
+    return read_partitions(spark, version_path(lake, version), schema, where)
