@@ -23,6 +23,7 @@ from retailscope.operators import multistart as ms
 from retailscope.operators import pca
 from retailscope.session import work_path
 from retailscope.sources import tables
+from retailscope.sources.files import read_profiles
 
 log = logging.getLogger(__name__)
 
@@ -171,7 +172,7 @@ def pca_explained_variance(spark: SparkSession, root: str) -> DataFrame:
 
 def run_segment_customers(spark: SparkSession, input_location: str, output_location: str,
                           k: int = 4, seed: int = 42) -> float | None:
-    """Segment profiles at ``input_location`` with K-Means.
+    """Segment the profiles at ``input_location`` (Parquet or CSV) with K-Means.
 
     Writes assignments (all profile columns plus ``cluster``, no vectors) as
     Parquet to ``output_location``, per-cluster profiles as JSON Lines to
@@ -180,7 +181,7 @@ def run_segment_customers(spark: SparkSession, input_location: str, output_locat
     """
     if not input_location or not output_location:
         raise ValueError("input and output locations must be set")
-    profiles = spark.read.schema(PROFILES_SCHEMA).parquet(input_location)
+    profiles = read_profiles(spark, input_location)
     pts = ft.points(profiles)
     scaler = ft.fit_scaler(pts, FEATURES, ddof=1)
     z = pts.select(*PROFILE_COLUMNS, *[scaler.z(f).alias(f"z_{f}") for f in FEATURES])
@@ -214,8 +215,8 @@ def run_segment_customers_auto_k(spark: SparkSession, root: str, report_location
     """The analysis segmentation: choose k by silhouette, refit, label, report.
 
     Reports (JSON Lines under ``report_location``): silhouette per k, cluster
-    feature means rounded to 2 places, PCA coordinates per customer and the
-    components' variance shares.
+    feature means rounded to 2 places, PCA coordinates per customer, the mean
+    coordinates per cluster and the components' variance shares.
     """
     pts = _points(spark, root)
     scaler = ft.fit_scaler(pts, FEATURES, ddof=0)
@@ -236,6 +237,8 @@ def run_segment_customers_auto_k(spark: SparkSession, root: str, report_location
     comps = pca.fit_pca(labelled, Z, 2)
     (pca.project(labelled, comps, keep=("customer_id", "cluster")).write.mode("overwrite")
      .parquet(f"{report_location}/pca_projection"))
+    (component_map(labelled, comps).coalesce(1).write.mode("overwrite")
+     .json(f"{report_location}/cluster_component_map"))
     spark.createDataFrame([(i + 1, r) for i, r in enumerate(comps.explained_variance_ratio)],
                           "component int, explained_variance_ratio double") \
         .coalesce(1).write.mode("overwrite").json(f"{report_location}/pca_variance")
@@ -245,6 +248,21 @@ def run_segment_customers_auto_k(spark: SparkSession, root: str, report_location
     return spark.read.parquet(f"{report_location}/assignments")
 
 
+def component_map(labelled: DataFrame, comps: pca.Components) -> DataFrame:
+    """Per cluster: customers, mean coordinates on two components, and their variance shares."""
+    shares = [F.lit(r).alias(f"pc{i + 1}_share") for i, r in enumerate(comps.explained_variance_ratio)]
+    return pca.project(labelled, comps, keep=("cluster",)).groupBy("cluster") \
+        .agg(F.count("*").alias("customers"), F.avg("pc1").alias("pc1"), F.avg("pc2").alias("pc2")).select("*", *shares)
+
+
+def cluster_component_map(spark: SparkSession, root: str) -> DataFrame:
+    """Each cluster of the analysis segmentation on the two-component map."""
+    out = work_path(spark, "auto_k")
+    run_segment_customers_auto_k(spark, root, out)
+    return spark.read.schema("cluster int, customers long, pc1 double, pc2 double, pc1_share double, pc2_share double") \
+        .json(f"{out}/cluster_component_map")
+
+
 def segment_customers_auto_k(spark: SparkSession, root: str) -> DataFrame:
     """The analysis segmentation's assignments: chosen k and cluster per profile."""
     return run_segment_customers_auto_k(spark, root, work_path(spark, "auto_k"))

@@ -1,6 +1,10 @@
 """Plain file sources and sinks: CSV, delimited text, Parquet and JSON Lines.
 
 Readers take any Hadoop-compatible location. Writers replace their output.
+
+``write_csv`` and ``read_csv`` keep every value: null and empty text stay apart, and
+text may hold spaces, commas, quotes and line breaks. A file with line breaks inside
+fields is read by one task, so large datasets should come as many files.
 """
 
 from __future__ import annotations
@@ -10,6 +14,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from retailscope.contract import PROFILES_SCHEMA
+
+
+# Shared by reading and writing CSV without loss.
+_CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+# What an unquoted empty field reads as; no text is equal to it.
+_NULL = "\0null\0"
+
+
+def write_csv(df: DataFrame, location: str) -> None:
+    """Replace ``location`` with CSV files with a header."""
+    df.write.mode("overwrite").options(**_CSV).csv(location)
+
+
+def read_csv(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """CSV files with a header and a declared schema.
+
+    Fails on other column names and on values that don't fit their type, instead of
+    reading them as null.
+    """
+    return (spark.read.schema(schema).options(**_CSV, multiLine="true", nullValue=_NULL, enforceSchema="false",
+                                              mode="FAILFAST").csv(location))
+
+
+def read_declared(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """A dataset with a declared schema: CSV if ``location`` ends in ``.csv``, else Parquet."""
+    if location.rstrip("/").endswith(".csv"):
+        return read_csv(spark, location, schema)
+    return spark.read.schema(schema).parquet(location)
+
+
+def read_profiles(spark: SparkSession, location: str) -> DataFrame:
+    """Customer profiles from Parquet or CSV files."""
+    return read_declared(spark, location, PROFILES_SCHEMA)
+
 
 def read_csv_inferred(spark: SparkSession, location: str) -> DataFrame:
     """CSV files with a header; the reader infers each column's type.
