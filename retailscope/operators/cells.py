@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailscope.contract import EVENTS
-from retailscope.functions.columns import is_finite, two_decimals
+from retailscope.functions.columns import is_finite, parse_decimal, two_decimals
 from retailscope.operators.ordering import with_position
 
 CELL_KEY = ["row_key", "family", "qualifier"]
@@ -38,6 +38,39 @@ def cell_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+# Columns of an exported event row: the cell that each shows.
+EXPORTED_CELLS = {**{source: (family, qualifier) for family, qualifier, source in EVENT_CELL_LAYOUT},
+                  "status": ("event", "status"), "note": ("event", "note")}
+
+
+def export_events(events: DataFrame, puts: DataFrame, declared: Sequence[str]) -> DataFrame:
+    """One typed row per event key with a current cell, all puts applied.
+
+    ``changed_at`` is the latest version among the key's current cells, also those
+    that are not columns here. Cells compete as in :func:`put_cells`, but by one
+    aggregation per key over whole rows, without laying events out as cells first.
+    """
+    types = {f.name: f.dataType for f in events.schema.fields}
+    built = {c: cell_text(F.col(c), types[c]) for _, _, c in EVENT_CELL_LAYOUT}
+
+    def cells(values: dict[str, Column], version: str, is_put: int) -> list[Column]:
+        none = F.lit(None).cast("string")
+        return [F.when(values.get(c, none).isNotNull(), F.struct(
+            F.col(version).alias("version"), F.lit(is_put).alias("is_put"), values.get(c, none).alias("value"))).alias(c)
+            for c in EXPORTED_CELLS]
+
+    put = {c: F.when((F.col("family") == family) & (F.col("qualifier") == qualifier), F.col("value"))
+           for c, (family, qualifier) in EXPORTED_CELLS.items()}
+    rows = events.where(F.col("event_id").isNotNull() & F.coalesce(*built.values()).isNotNull()) \
+        .select(F.col("event_id").cast("string").alias("row_key"), F.col("ingest_ts").alias("changed_at"),
+                *cells(built, "ingest_ts", 0)) \
+        .union(split_puts(puts, declared)[0].select("row_key", F.col("put_ts").alias("changed_at"), *cells(put, "put_ts", 1)))
+    current = rows.groupBy("row_key").agg(*[F.max(c)["value"].alias(c) for c in EXPORTED_CELLS],
+                                          F.max("changed_at").alias("changed_at"))
+    return current.select("row_key", "event_type", "region", parse_decimal(F.col("amount")).alias("amount"),
+                          "status", "note", "changed_at")
+
+
 def to_cells(df: DataFrame, key: str, layout: Iterable[tuple[str, str, str]],
              version: Column | None = None) -> DataFrame:
     """Unpivot ``df`` into cells; no cell for a null (or non-finite) value."""

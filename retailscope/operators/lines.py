@@ -125,6 +125,13 @@ def parse_event_lines(lines: DataFrame, contract: Contract = DEFAULT_CONTRACT) -
     return d.where(well_formed(F.col("text"))).select("file_name", "line_no", *typed_fields(d, contract))
 
 
+def accepted_events(lines: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
+    """Typed rows of all data lines that :func:`malformed_lines` does not set aside."""
+    d = data_lines(lines)
+    return d.where(well_formed(F.col("text")) & ~F.coalesce(bad_value(contract), F.lit(False))) \
+        .select(*typed_fields(d, contract))
+
+
 def malformed_lines(lines: DataFrame, contract: Contract = DEFAULT_CONTRACT) -> DataFrame:
     """Data lines that cannot become valid typed rows, with the reason."""
     d = data_lines(lines)

@@ -81,6 +81,26 @@ def rejected_cell_puts(spark: SparkSession, root: str) -> DataFrame:
     return cl.split_puts(tables.read_table(spark, root, "cell_puts"), declared)[1]
 
 
+def run_export_event_store(spark: SparkSession, root: str, output_location: str, table: str | None = None) -> None:
+    """Write the event store as Parquet, one typed row per event, sorted by key.
+
+    With ``table``, the files are also registered under that name in the catalog.
+    """
+    declared = cl.declared_family_list(tables.read_table(spark, root, "cell_families"), EVENTS)
+    rows = cl.export_events(tables.events(spark, root), tables.read_table(spark, root, "cell_puts"), declared)
+    rows.repartitionByRange("row_key").sortWithinPartitions("row_key").write.mode("overwrite").parquet(output_location)
+    if table:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{output_location}'")
+        spark.catalog.refreshTable(table)
+
+
+def export_event_store(spark: SparkSession, root: str) -> DataFrame:
+    """The exported event store, queried with SQL."""
+    out = work_path(spark, "event_store")
+    run_export_event_store(spark, root, out)
+    return spark.sql(f"SELECT * FROM parquet.`{out}`")
+
+
 def build_customer_cells(spark: SparkSession, root: str) -> DataFrame:
     """Profile rows laid out as cells keyed by customer id."""
     return cl.build_profile_cells(tables.profiles(spark, root))
@@ -176,3 +196,14 @@ SELECT * FROM ({BUILD_CUSTOMER_CELLS_SQL})
 WHERE row_key IN (SELECT CAST(customer_id AS VARCHAR) FROM customer_events
                   WHERE event_type = 'support' AND customer_id IS NOT NULL)
 """
+
+_SHOWN = ", ".join(f"max(value) FILTER (WHERE family = '{f}' AND qualifier = '{q}') AS {c}"
+                   for c, (f, q) in cl.EXPORTED_CELLS.items())
+
+# One typed row per key of the event store.
+EXPORT_EVENT_STORE_SQL = f"""
+SELECT row_key, event_type, region,
+       CASE WHEN regexp_full_match(amount, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(amount AS DOUBLE) END AS amount,
+       status, note, changed_at
+FROM (SELECT row_key, {_SHOWN}, max(version) AS changed_at FROM ({PUT_EVENT_CELLS_SQL}) GROUP BY row_key)
+"""

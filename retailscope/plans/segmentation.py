@@ -177,12 +177,17 @@ def run_segment_customers(spark: SparkSession, input_location: str, output_locat
     Writes assignments (all profile columns plus ``cluster``, no vectors) as
     Parquet to ``output_location``, per-cluster profiles as JSON Lines to
     ``<output>_profiles`` and the squared-Euclidean silhouette to
-    ``<output>_silhouette``; returns the silhouette.
+    ``<output>_silhouette``; returns the silhouette. Without usable profiles only an
+    empty table of assignments is written.
     """
     if not input_location or not output_location:
         raise ValueError("input and output locations must be set")
     profiles = read_profiles(spark, input_location)
     pts = ft.points(profiles)
+    if pts.isEmpty():
+        pts.select(*PROFILE_COLUMNS, F.lit(None).cast("int").alias("cluster")) \
+            .write.mode("overwrite").parquet(output_location)
+        return None
     scaler = ft.fit_scaler(pts, FEATURES, ddof=1)
     z = pts.select(*PROFILE_COLUMNS, *[scaler.z(f).alias(f"z_{f}") for f in FEATURES])
     vecs = _vectors(z, keep=PROFILE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)

@@ -6,6 +6,7 @@ from table_checks import check_against_sql
 
 from retailscope.contract import FEATURES
 from retailscope.operators import clustering as cl
+from retailscope.operators.features import points
 from retailscope.plans import segmentation as s
 
 CASES = [
@@ -76,7 +77,7 @@ def test_best_of_starts_is_consistent(spark, sf001):
 
 def test_pca_matches_eigh(spark, sf001):
     from retailscope.operators import features as ft
-    pts = ft.points(spark.read.parquet(f"{sf001}/customer_profiles.parquet")).toPandas()
+    pts = points(spark.read.parquet(f"{sf001}/customer_profiles.parquet")).toPandas()
     x = pts[list(FEATURES)].to_numpy(dtype=float)
     z = (x - x.mean(0)) / x.std(0)
     vals, vecs = np.linalg.eigh(np.cov(z, rowvar=False))
@@ -143,3 +144,17 @@ def test_selection_picks_the_highest_score(spark, sf001):
     rows = s.select_cluster_count(spark, sf001).collect()
     assert [r.k for r in rows] == [2, 3, 4, 5, 6] and sum(r.selected for r in rows) == 1
     assert max(rows, key=lambda r: r.silhouette_score).selected
+
+
+def test_component_map_places_every_point(spark, sf001, tmp_path):
+    """Laws of the analysis segmentation: all points are labelled, the map sums to
+    them, and the weighted coordinates average 0."""
+    out = str(tmp_path / "auto_k")
+    assigned = s.run_segment_customers_auto_k(spark, sf001, out, ks=range(2, 4), n_init=2, refit_n_init=3)
+    usable = points(spark.read.parquet(f"{sf001}/customer_profiles.parquet")).count()
+    found = spark.read.json(f"{out}/cluster_component_map").collect()
+    sizes = {r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}
+    assert {r.cluster: r.customers for r in found} == sizes and sum(sizes.values()) == usable
+    for c in ("pc1", "pc2"):
+        assert abs(sum(r.customers * r[c] for r in found)) < 1e-6 * usable
+    assert 0 < found[0].pc2_share <= found[0].pc1_share < 1
