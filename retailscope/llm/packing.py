@@ -129,6 +129,7 @@ def pack(spark: SparkSession, documents: DataFrame, tokenizer_path: str,
         offsets[part], at = at, at + n
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # all texts are tokenised; later stages need the memory
         names = [f.split()[0] for f in PIECES.split(", ")]
         for batch in batches:
             rows: list[tuple] = []

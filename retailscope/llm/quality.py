@@ -1,16 +1,17 @@
 """Document quality: plain text rules, then a hashed n-gram likelihood ratio.
 
-Every word and word pair falls into one of many buckets, whose number grows with
-the corpus. Two multinomials over the buckets are counted: one from all trusted
-target documents, one from the whole raw corpus. A document's score is the mean log-likelihood ratio of its
-n-grams, so long and short texts compare. Every fifth trusted document is left
-out of the counts; a document is kept when it scores at least as high as all
-but the lowest ``TRUSTED_LOSS`` of those.
+Every word and word pair falls into one of ``BUCKETS`` buckets, the same number for
+any corpus. Two multinomials over them are counted: one from all trusted target
+documents, one from the whole raw corpus. A document's score is the mean
+log-likelihood ratio of its n-grams, so long and short texts compare. Every fifth
+trusted document is left out of the counts; a document is kept when it scores at
+least as high as all but the lowest ``TRUSTED_LOSS`` of those.
 All work is done by Spark's own expressions.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
@@ -21,16 +22,14 @@ from pyspark.sql import functions as F
 from retailscope.llm.components import written
 from retailscope.sources.tables import read_table
 
-# Fewest buckets, and bytes of text for each further one.
-BUCKETS = 1 << 15
-BUCKET_BYTES = 1 << 10
-# Tables of up to so many rows are sent to all executors for a join; larger ones are shuffled.
-BROADCAST_ROWS = 1 << 20
+BUCKETS = 1 << 16
+# So many trusted ids at most are sent to all executors; more are joined by a shuffle.
+BROADCAST_IDS = 1 << 20
 TRUSTED_LOSS = 0.01
 # Added to every bucket's count, as a share of the mean count.
 SMOOTHING = 0.1
-# Ratios are kept as whole numbers of this size, so that sums don't depend on their order.
-UNIT = 1e-4
+# Ratios are whole multiples of this, which also bounds the number of distinct thresholds.
+UNIT = 1e-3
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
@@ -105,68 +104,66 @@ def _grams(hashes: Column) -> Column:
     return F.concat(hashes, pair_hashes(hashes))
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod("gram", F.lit(buckets)).alias("bucket")
+def _bucket(gram: Column, buckets: int) -> Column:
+    return F.pmod(gram, F.lit(buckets)).cast("int")
 
 
 class QualityModel(NamedTuple):
-    """Log-likelihood ratio by bucket (``bucket``, ``ratio`` in ``UNIT``) and the
-    least score that is kept. Without ratios every document scores 0."""
-
-    ratios: DataFrame | None
-    buckets: int
-    threshold: float | None
-    broadcast_rows: int = BROADCAST_ROWS
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Replace ``hashes``, the word hashes of each row, by ``score``: the mean
-        log-likelihood ratio of the row's n-grams, 0 without words."""
-        kept = [c for c in rows.columns if c != "hashes"]
-        if self.ratios is None:
-            return rows.select(*kept, F.lit(0.0).alias("score"))
-        # A row's other columns go with its first n-gram only, to keep the rest small.
-        grams = rows.withColumn("row", F.monotonically_increasing_id()) \
-            .select("row", *kept, F.posexplode_outer(_grams(F.col("hashes"))).alias("at", "gram"))
-        first = F.coalesce("at", F.lit(0)) == 0
-        grams = grams.select("row", _bucket(self.buckets), *[F.when(first, F.col(c)).alias(c) for c in kept])
-        total = F.coalesce(F.sum("ratio"), F.lit(0)) * UNIT
-        return grams.join(_sized(self.ratios, self.buckets, self.broadcast_rows), "bucket", "left").groupBy("row") \
-            .agg(*[F.max(c).alias(c) for c in kept], (total / F.greatest(F.count("bucket"), F.lit(1))).alias("score")) \
-            .drop("row")
-
-
-def _sized(table: DataFrame, rows: int, broadcast_rows: int) -> DataFrame:
-    """``table``, of at most ``rows`` rows, for the right side of a join."""
-    return F.broadcast(table) if rows <= broadcast_rows else table
-
-
-def fit(documents: DataFrame, trusted: DataFrame, buckets: int | None = None,
-        broadcast_rows: int = BROADCAST_ROWS) -> QualityModel:
+    """Log-likelihood ratio of every bucket in ``UNIT``, and the least score kept.
+    Without trusted documents all ratios are 0 and nothing is rejected."""
+
+    ratios: list[int]
+    threshold: float
+
+    def score(self, hashes: Column) -> Column:
+        """Mean log-likelihood ratio of the n-grams of word hashes; 0 without words.
+
+        The ratios are a constant of the plan, so no n-gram leaves its row.
+        """
+        ratios = F.split(F.lit(",".join(map(str, self.ratios))), ",").cast("array<int>")
+        of = lambda gram: F.get(ratios, _bucket(gram, len(self.ratios))).cast("long")
+        total = F.aggregate(_grams(hashes), F.lit(0).cast("long"), lambda total, gram: total + of(gram))
+        return total * UNIT / F.greatest(2 * F.size(hashes), F.lit(1))
+
+
+def _least_kept(scores: DataFrame) -> float:
+    """The score, in steps of ``UNIT``, below which at most ``TRUSTED_LOSS`` of ``scores`` lie."""
+    steps = sorted(scores.groupBy(F.floor(F.col("score") / UNIT).alias("step")).count().collect())
+    allowed = TRUSTED_LOSS * sum(n for _, n in steps)
+    for step, n in steps:
+        allowed -= n
+        if allowed < 0:
+            return step * UNIT
+    return -math.inf
+
+
+def fit(documents: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
+        broadcast_ids: int = BROADCAST_IDS) -> QualityModel:
     """Count both multinomials over ``documents`` (``doc_id``, ``text``).
 
     ``trusted`` has the ``doc_id`` of good documents; all of them are used.
     Without any, every document scores 0 and is kept.
     """
-    spark = documents.sparkSession
     rows = documents.select("doc_id", _text().alias("text"))
-    if buckets is None:
-        size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        buckets = max(BUCKETS, 1 << (size // BUCKET_BYTES).bit_length())
     ids = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct() \
         .withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0)
-    ids = _sized(ids, ids.count(), broadcast_rows)
+    if ids.count() <= broadcast_ids:
+        ids = F.broadcast(ids)
     grams = _with(word_hashes(words(F.col("text"))), _grams)
-    counts = written(spark, rows.join(ids, "doc_id", "left").select("held", F.explode(grams).alias("gram"))
-                     .groupBy(_bucket(buckets)).agg(F.count("*").alias("raw"), F.count_if(~F.col("held")).alias("target")),
-                     "gram_counts")
-    raw, target = counts.agg(F.sum("raw"), F.sum("target")).first()
-    if not target:
-        return QualityModel(None, buckets, None)
-    share = lambda name, total: (F.col(name) + SMOOTHING * total / buckets) / total
-    ratio = F.round(F.log(share("target", target) / share("raw", raw)) / UNIT).cast("long")
-    model = QualityModel(counts.select("bucket", ratio.alias("ratio")), buckets, None, broadcast_rows)
-    held = rows.join(ids.where("held"), "doc_id").select(word_hashes(words(F.col("text"))).alias("hashes"))
-    return model._replace(threshold=model.score(held).agg(F.percentile("score", F.lit(TRUSTED_LOSS))).first()[0])
+    counted = rows.join(ids, "doc_id", "left").select("held", F.explode(grams).alias("gram")) \
+        .groupBy(_bucket(F.col("gram"), buckets)).agg(F.count("*"), F.count_if(~F.col("held"))).collect()
+    raw, target = [0] * buckets, [0] * buckets
+    for bucket, n, n_trusted in counted:
+        raw[bucket], target[bucket] = n, n_trusted
+    if not sum(target):
+        return QualityModel([0] * buckets, -math.inf)
+    share = lambda n, total: (n + SMOOTHING * total / buckets) / total
+    ratios = [round(math.log(share(t, sum_target) / share(r, sum_raw)) / UNIT)
+              for sum_target, sum_raw in [(sum(target), sum(raw))] for t, r in zip(target, raw)]
+    model = QualityModel(ratios, -math.inf)
+    held = rows.join(ids.where("held"), "doc_id").select(
+        _with(word_hashes(words(F.col("text"))), model.score).alias("score"))
+    return model._replace(threshold=_least_kept(held))
 
 
 def judge(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -175,10 +172,9 @@ def judge(documents: DataFrame, model: QualityModel) -> DataFrame:
     A document that fails the rules is not kept; any other is kept when its
     score reaches the threshold. Repeated rows give repeated results.
     """
-    scored = model.score(rule_counts(documents, F.col("w.hashes")))
-    good = F.lit(True) if model.threshold is None else F.col("score") >= model.threshold
+    scored = rule_counts(documents, model.score(F.col("w.hashes")).alias("score"))
     return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score",
-                         "base_failed", (~F.col("base_failed") & good).alias("kept"))
+                         "base_failed", (~F.col("base_failed") & (F.col("score") >= model.threshold)).alias("kept"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -65,15 +66,34 @@ def test_every_trusted_document_counts(spark):
     assert kept["bad"] == 0 and kept["early"] > 0.9 and kept["late"] > 0.9
 
 
-def test_more_text_gets_more_buckets_and_shuffled_tables_change_nothing(spark, monkeypatch):
+def test_scores_match_brute_force_on_any_join(spark):
+    """Scores are recomputed from the n-gram hashes alone, for ids sent to all
+    executors and for shuffled ones."""
     rng = random.Random(2)
     rows = [(i // 2, " ".join(f"w{rng.randrange(900)}" for _ in range(rng.randrange(90)))) for i in range(300)]
     documents = spark.createDataFrame(rows + [(None, None), (5, "")], "doc_id long, text string")
     trusted = documents.where("doc_id % 3 = 1").select("doc_id")
-    monkeypatch.setattr(quality, "BUCKETS", 8)
-    monkeypatch.setattr(quality, "BUCKET_BYTES", 4)
-    few, all_ = quality.fit(documents.where("doc_id < 20"), trusted), quality.fit(documents, trusted)
-    assert 8 < few.buckets < all_.buckets
-    results = [sorted(map(str, quality.judge(documents, m).collect()))
-               for m in (all_, quality.fit(documents, trusted, broadcast_rows=0))]
-    assert len(results[0]) == 302 and results[0] == results[1]
+    buckets = 64
+    hashed = documents.select("doc_id", "text", quality._with(quality.word_hashes(quality.words(quality._text())),
+                                                              quality._grams).alias("grams")).collect()
+    held = {r.doc_id for r in trusted.where(F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).collect()}
+    raw, target = Counter(), Counter()
+    for r in hashed:
+        raw.update(g % buckets for g in r.grams)
+        if r.doc_id is not None and r.doc_id % 3 == 1 and r.doc_id not in held:
+            target.update(g % buckets for g in r.grams)
+    share = lambda counts, b: (counts[b] + 0.1 * counts.total() / buckets) / counts.total()
+    ratio = {b: round(math.log(share(target, b) / share(raw, b)), 3) for b in range(buckets)}
+    want = sorted(sum(ratio[g % buckets] for g in r.grams) / max(1, len(r.grams)) for r in hashed)
+    for ids in (0, 1000):
+        model = quality.fit(documents, trusted, buckets, broadcast_ids=ids)
+        found = quality.judge(documents, model)
+        assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(sorted(r.score for r in found.collect()), want, strict=True))
+        kept = [r.score >= model.threshold for r in found.collect() if r.doc_id in held]
+        assert 0 < len(kept) - sum(kept) <= 1 + 0.01 * len(kept) or all(kept)
+
+
+def test_very_long_text(spark):
+    text = "one two three four five six seven " * 60_000
+    row = quality.rule_counts(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.n_words == row.n_repeat_words == 420_000 and row.base_failed
