@@ -39,7 +39,8 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 class WordEncoder:
-    """Token ids of whole texts, one tokenizer call per distinct word.
+    """Token ids of whole texts, as one plain tokenizer call gives them, from one
+    call per distinct word.
 
     The vocabulary's split pattern never crosses a space or a newline, so a
     text's ids are the ids of its space-separated parts in order.
@@ -50,7 +51,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = tuple(token.content.lower() for token in added)
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -67,9 +69,13 @@ class WordEncoder:
 
     def _learn(self, parts: set[str]) -> None:
         """Remember the ids of ``parts``. Case does not matter, and marks after a
-        letter are tokens of their own, so each plain word is encoded once."""
+        letter are tokens of their own, so each plain word is encoded once. Parts that
+        hold an added token, such as an end mark, are encoded as they stand."""
         split = {}
         for part in parts:
+            if any(token in part.lower() for token in self.added):
+                split[part] = (part, "")
+                continue
             word = part.rstrip(_MARKS)
             if not (word and word[-1].isalpha()):
                 word = part

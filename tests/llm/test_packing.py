@@ -13,7 +13,7 @@ from retailscope.llm import packing
 
 # Made-up texts: odd spaces, marks that look like special tokens, long runs.
 TEXTS = [None, "", "one two  three\n\nfour\tfive", "It's <|endoftext|> 12 cafe\u0301 \u00c9t\u00e9", "x" * 9000,
-         "The cat sat. " * 3000, " \u00a0\u2003 ", "one two  three\n\nfour\tfive", "\u0130stanbul \u03a3\u03a3 \u4e2d\u6587"]
+         "The cat sat. " * 3000, " \u00a0\u2003 ", "one two  three\n\nfour\tfive", "End<|endoftext|>start, <|startoftext|>.\n<|EndOfText|> <|endoftext|><|endoftext|>", "\u0130stanbul \u03a3\u03a3 \u4e2d\u6587"]
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +26,6 @@ def test_pieces_cover_all_tokens(spark, tokenizer_path):
     documents = spark.createDataFrame(rows, "doc_id long, text string, offset string").repartition(3, "doc_id")
     pieces = packing.pack(spark, documents, tokenizer_path, length=512).collect()
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(TEXTS):
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], "<u4").tobytes()
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
