@@ -153,20 +153,23 @@ def train(labelled: DataFrame, max_texts: int = TRAIN_TEXTS) -> LanguageModel:
 
 
 def _lettered() -> Column:
-    return F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)).alias("_lettered")
+    return F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
 
 
 def keep_accepted(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents whose language is accepted, columns unchanged."""
+    """The documents whose language is accepted, columns unchanged. An empty table stays empty."""
+    lettered = "_lettered"
+    while lettered in documents.columns:
+        lettered += "_"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = model.scores(*text_bytes(batch.column("text")))
             good = (scores.max(axis=1) >= min_score) & (len(model.languages) > 0)
-            good &= batch.column("_lettered").to_numpy(zero_copy_only=False)
-            yield batch.drop_columns(["_lettered"]).filter(pa.array(good))
+            good &= batch.column(lettered).to_numpy(zero_copy_only=False)
+            yield batch.drop_columns([lettered]).filter(pa.array(good))
 
-    return documents.select("*", _lettered()).mapInArrow(run, documents.schema)
+    return documents.select("*", _lettered().alias(lettered)).mapInArrow(run, documents.schema)
 
 
 def predict(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:

@@ -142,10 +142,13 @@ def judge(urls: DataFrame, model: UrlModel, rules: tuple[Rule, ...] | list[Rule]
     """Add ``rule``, ``blocked_score`` and ``verdict`` to rows with ``url``, ``host``, ``path``.
 
     A null URL, or one without a scheme, has an empty host and path and is judged
-    by the trees. A tie between trees (score 0.5) allows.
+    by the trees. A tie between trees (score 0.5) allows. Other columns stay, whatever
+    their names, but for the three added ones, which are replaced; repeated rows give
+    repeated results and an empty table an empty one.
     """
     rule, verdict = rule_columns(rules)
-    kept = urls.columns
+    kept = [F.col("row")[c].alias(c) for c in urls.columns if c not in ("rule", "blocked_score", "verdict")]
+    urls = urls.select("url", "host", "path", F.struct("*").alias("row"))
     if model.trees is None:
         scored = urls.withColumn("blocked_score", F.lit(model.prior))
     else:

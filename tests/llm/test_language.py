@@ -28,6 +28,10 @@ def test_odd_rows_and_rejection(spark, sf01):
     assert kept.columns == ["doc_id", "text", "lang"]
     assert {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if r.accepted}
     assert all(0 <= r.score <= 1 for r in found.values())
+    clash = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, lang string, _lettered int")
+    assert language.keep_accepted(clash, model).columns[-1] == "_lettered"
+    assert language.keep_accepted(clash, model).count() == kept.count()
+    assert language.keep_accepted(clash.limit(0), model).count() == language.predict(clash.limit(0), model).count() == 0
 
 
 def test_no_labels(spark):

@@ -36,6 +36,11 @@ def test_trees_learn_lexical_signs(spark):
     model = uf.train(urls.limit(600))
     judged = uf.judge(urls, model).collect()
     assert sum((r.verdict == "block") == bool(r.blocked) for r in judged) / len(judged) > 0.97
+    clash = urls.limit(9).selectExpr("*", "1 AS features", "2 AS depth", "3 AS probability", "'x' AS rule")
+    again = uf.judge(clash, model)
+    assert again.columns == [*clash.columns[:-1], "rule", "blocked_score", "verdict"]
+    assert {(r.features, r.depth, r.probability, r.rule) for r in again.collect()} == {(1, 2, 3, None)}
+    assert uf.judge(clash.limit(0), model).count() == 0
 
 
 def test_labels_of_one_kind_and_none(spark):
