@@ -55,7 +55,8 @@ def run_region_type_summary(spark: SparkSession, input_location: str, output_loc
         raise ValueError("the output location is not set")
     fields = ln.positional_fields(read_landing_lines(spark, input_location))
     summary = ev.region_type_summary(fields)
-    summary.coalesce(1).write.mode("overwrite").options(**_TEXT_OPTIONS).csv(output_location)
+    # The summary is aggregated in parallel; only its result goes into one file.
+    summary.repartition(1).write.mode("overwrite").options(**_TEXT_OPTIONS).csv(output_location)
     return output_location
 
 
