@@ -39,6 +39,29 @@ def test_silhouettes_on_four_points(spark):
     assert (n, m) == (4, 2)
 
 
+def _silhouette(x, labels):
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    to = np.array([d[:, labels == k].sum(axis=1) for k in range(labels.max() + 1)]).T
+    n, rows = np.bincount(labels), np.arange(len(x))
+    within = to[rows, labels] / (n[labels] - 1)
+    others = to / n
+    others[rows, labels] = np.inf
+    return float(((others.min(axis=1) - within) / np.maximum(others.min(axis=1), within)).mean())
+
+
+def test_euclidean_silhouettes_are_exact_over_many_blocks(spark):
+    rng = np.random.default_rng(0)
+    x = np.repeat(rng.standard_normal((350, 3)) + 5, 2, axis=0)  # every point twice, made up for the test
+    labels = np.array([rng.integers(0, k, len(x)) for k in (2, 3)]).T
+    df = spark.createDataFrame([(*map(float, p), *map(int, q)) for p, q in zip(x, labels)],
+                               "x double, y double, z double, a int, b int").repartition(5)
+    found = cl.silhouettes_of_labellings(df, ["x", "y", "z"], ["a", "b"])
+    assert found == pytest.approx([_silhouette(x, labels[:, i]) for i in (0, 1)], rel=1e-11)
+    assert cl.silhouette_euclidean(df, ["x", "y", "z"], "b")[2] == pytest.approx(found[1], rel=1e-11)
+    sampled = cl.silhouette_euclidean(df, ["x", "y", "z"], "b", sample=len(x))
+    assert sampled[2] == pytest.approx(found[1], rel=1e-11)
+
+
 def test_singleton_label_scores_zero(spark):
     df = spark.createDataFrame([(0.0, "a"), (1.0, "a"), (9.0, "b")], "x double, lab string")
     _, _, eu = cl.silhouette_euclidean(df, ["x"], "lab")
@@ -94,8 +117,7 @@ def test_pca_matches_eigh(spark, sf001):
 
 
 def test_multistart_runs_reach_mllib_quality(spark, sf01):
-    from retailscope.operators import multistart as ms
-    z = s._stable(s._z(s._points(spark, sf01), ddof=0))
+        z = s._stable(s._z(s._points(spark, sf01), ddof=0))
     runs = ms.fit_many(z, s.Z, [2, 4], n_init=4, seed=42)
     assert len(runs) == 8 and all(r.centers.shape == (r.k, 8) for r in runs)
     best = ms.best_runs(runs)
