@@ -6,6 +6,7 @@ from table_checks import check_against_sql
 
 from retailscope.contract import FEATURES
 from retailscope.operators import clustering as cl
+from retailscope.operators import multistart as ms
 from retailscope.operators.features import points
 from retailscope.plans import segmentation as s
 
@@ -62,6 +63,13 @@ def test_euclidean_silhouettes_are_exact_over_many_blocks(spark):
     assert sampled[2] == pytest.approx(found[1], rel=1e-11)
 
 
+def test_point_between_two_centres_counts_once(spark):
+    df = spark.createDataFrame([(-1.0,), (0.0,), (1.0,)], "x double")
+    runs = [ms.Run(2, 0, np.array([[-1.0], [1.0]])), ms.Run(1, 0, np.array([[0.0]]))]
+    rows = sorted((r["run"], r["cluster"], r["n"], r["cost"], r["s0"]) for r in ms._lloyd_pass(df, ["x"], runs, [0, 1]))
+    assert rows == [(0, 0, 2, 1.0, -1.0), (0, 1, 1, 0.0, 1.0), (1, 0, 3, 2.0, 0.0)]
+
+
 def test_singleton_label_scores_zero(spark):
     df = spark.createDataFrame([(0.0, "a"), (1.0, "a"), (9.0, "b")], "x double, lab string")
     _, _, eu = cl.silhouette_euclidean(df, ["x"], "lab")
@@ -117,7 +125,8 @@ def test_pca_matches_eigh(spark, sf001):
 
 
 def test_multistart_runs_reach_mllib_quality(spark, sf01):
-        z = s._stable(s._z(s._points(spark, sf01), ddof=0))
+    from retailscope.operators import multistart as ms
+    z = s._stable(s._z(s._points(spark, sf01), ddof=0))
     runs = ms.fit_many(z, s.Z, [2, 4], n_init=4, seed=42)
     assert len(runs) == 8 and all(r.centers.shape == (r.k, 8) for r in runs)
     best = ms.best_runs(runs)
