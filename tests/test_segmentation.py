@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from table_checks import check_against_sql
 
 from retailscope.contract import FEATURES
@@ -63,6 +64,11 @@ def test_euclidean_silhouettes_are_exact_over_many_blocks(spark):
     assert sampled[2] == pytest.approx(found[1], rel=1e-11)
 
 
+def test_iterative_fits_are_spread_over_tasks(spark):
+    z = spark.range(60_000).select(F.col("id").alias("customer_id"), *[F.rand(i).alias(c) for i, c in enumerate(s.Z)])
+    assert s._stable(z).rdd.getNumPartitions() > 1
+
+
 def test_point_between_two_centres_counts_once(spark):
     df = spark.createDataFrame([(-1.0,), (0.0,), (1.0,)], "x double")
     runs = [ms.Run(2, 0, np.array([[-1.0], [1.0]])), ms.Run(1, 0, np.array([[0.0]]))]
