@@ -95,9 +95,22 @@ def latest_cells(cells: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFram
 
 
 def build_event_cells(events: DataFrame) -> DataFrame:
-    """Event rows as cells keyed by event id; version is the landing time."""
-    cells = to_cells(events, "event_id", EVENT_CELL_LAYOUT, F.col("ingest_ts"))
-    return latest_cells(cells)
+    """Event rows as cells keyed by event id; version is the landing time.
+
+    Rows of an event are merged before they are laid out as cells, so a third as many
+    rows, without the cells' names, are sorted and shuffled. Each cell takes its latest
+    version, then the greatest value in byte order, as in :func:`latest_cells`.
+    """
+    types = {f.name: f.dataType for f in events.schema.fields}
+    built = {c: cell_text(F.col(c), types[c]) for _, _, c in EVENT_CELL_LAYOUT}
+    latest = [F.max(F.when(v.isNotNull(), F.struct(F.col("ingest_ts").alias("version"), v.alias("value")))).alias(c)
+              for c, v in built.items()]
+    rows = events.where(F.col("event_id").isNotNull()).groupBy(F.col("event_id").cast("string").alias("row_key")).agg(*latest)
+    cells = [F.struct(F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"),
+                      F.col(c)["value"].alias("value"), F.col(c)["version"].alias("version"))
+             for family, qualifier, c in EVENT_CELL_LAYOUT]
+    return (rows.select("row_key", F.explode(F.array(*cells)).alias("c")).select("row_key", "c.*")
+            .where(F.col("value").isNotNull()))
 
 
 def build_profile_cells(profiles: DataFrame, key: str = "customer_id",

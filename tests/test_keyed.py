@@ -26,6 +26,11 @@ def test_matches_sql(spark, odd, query, sql):
     check_against_sql(query(spark, odd), odd, sql)
 
 
+def test_events_are_merged_before_they_become_cells(spark, odd):
+    plan = k.build_event_cells(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")  # the last step stands first
+
+
 def test_wide_row_upsert_scan_and_get(spark):
     t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
     puts = spark.createDataFrame([Row(*r) for r in [
