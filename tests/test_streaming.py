@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from contextlib import nullcontext
 
 from table_checks import check_against_sql, duck
 from pyspark.sql import functions as F
@@ -80,3 +81,22 @@ def test_cell_upserts_ignore_stale_puts(spark, odd, tmp_path):
     n = con.execute("SELECT count(*) FROM cell_puts WHERE family NOT IN ('event', 'metrics')"
                     ).fetchall()[0][0]
     assert rejected.count() == n
+
+
+def test_monitor_keeps_event_ids_on_disk(spark, tmp_path, monkeypatch):
+    source, profiles = str(tmp_path / "src"), spark.createDataFrame([(1,)], "customer_id long")
+
+    def run(name, ids):
+        rows = spark.createDataFrame([(i, 1, 5.0) for i in ids], "event_id long, customer_id long, amount double")
+        rows.coalesce(1).write.mode("append").parquet(source)
+        query = jobs.start_quality_monitor(spark, source, profiles, str(tmp_path / name), str(tmp_path / f"{name}-state"))
+        query.awaitTermination()
+        found = {r.rule: r.violations for r in jobs.read_quality_monitor(spark, str(tmp_path / name)).collect()}
+        return found["unique"], "rocksdb" in str(query.recentProgress[0]["stateOperators"]).lower()
+
+    assert run("new", [1, 2, 2]) == (1, True)
+    # A monitor that began with its state in memory goes on with it.
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "_state_on_disk", lambda spark: nullcontext())
+        assert run("old", [3]) == (1, False)
+    assert run("old", [3, 4]) == (2, False)
