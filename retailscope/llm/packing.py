@@ -11,13 +11,16 @@ of the whole corpus is shorter than ``length``.
 from __future__ import annotations
 
 import os
+import re
 import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +31,13 @@ from retailscope.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 LENGTH = 4096
-# Words remembered per Python worker (about 200 bytes each).
-CACHED_WORDS = 1_000_000
-# Punctuation that the split pattern always cuts from a letter before it.
+# Words remembered per Python worker (about 250 bytes each).
+CACHED_WORDS = 300_000
+# Bytes of text worked on at once.
+BLOCK = 1 << 22
+# Letters whose lower case and composed form are one letter again. The split pattern always
+# cuts them from punctuation after them, except from an apostrophe.
+_LETTERS = "[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u02AF\u0400-\u0481]+"
 _MARKS = "".join(c for c in string.punctuation if c != "'")
 
 TOKENS = "part int, part_start long, doc_id long, n_tokens long, ids binary"
@@ -39,53 +46,66 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 class WordEncoder:
-    """Token ids of whole texts, as one plain tokenizer call gives them, from one
-    call per distinct word.
+    """Token ids of whole texts, as one plain tokenizer call gives them, with every
+    distinct word encoded once.
 
     The vocabulary's split pattern never crosses a space or a newline, so a
-    text's ids are the ids of its space-separated parts in order.
+    text's ids are the ids of its space-separated parts in order. Most parts are a
+    plain word, whose case does not matter, and marks after it.
     """
 
     def __init__(self, tokenizer_path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        self.added = tuple(token.content.lower() for token in added)
+        # Plain words in lower case need no normalising and are split at spaces only.
+        self.plain = Tokenizer.from_file(tokenizer_path)
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix, tokens = self.plain.model.end_of_word_suffix, self.plain.get_vocab()
+        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends_word[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids of ``text``."""
-        parts = text.replace("\n", " ").split(" ")
-        known = self.known
-        new = {p for p in parts if p not in known}
-        if new:
-            if len(known) + 2 * len(new) > CACHED_WORDS:
-                known.clear()
-                new = set(parts)
-            self._learn(new)
-        return b"".join([known[p] for p in parts])
-
-    def _learn(self, parts: set[str]) -> None:
-        """Remember the ids of ``parts``. Case does not matter, and marks after a
-        letter are tokens of their own, so each plain word is encoded once. Parts that
-        hold an added token, such as an end mark, are encoded as they stand."""
-        split = {}
-        for part in parts:
-            if any(token in part.lower() for token in self.added):
-                split[part] = (part, "")
-                continue
-            word = part.rstrip(_MARKS)
-            if not (word and word[-1].isalpha()):
-                word = part
-            split[part] = (word.lower() if word.isascii() else word, part[len(word):])
-        new = list({w for pair in split.values() for w in pair if w not in self.known})
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
+    def encode(self, texts: pa.Array, end: bytes) -> pa.Array:
+        """Little-endian unsigned 32-bit ids of every text, followed by ``end``."""
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        parts = split.flatten().dictionary_encode()
+        ids = pa.concat_arrays([self._part_ids(parts.dictionary), pa.array([end], pa.binary())])
+        stops = np.cumsum(split.value_lengths().to_numpy())
+        joined = ids.take(pa.array(np.insert(parts.indices.to_numpy(), stops, len(ids) - 1)))
+        _, offsets, data = joined.buffers()
+        own = np.frombuffer(offsets, np.int32)[np.append(0, stops + np.arange(1, len(texts) + 1))]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(own), data])
+
+    def _part_ids(self, parts: pa.Array) -> pa.Array:
+        word = pc.utf8_rtrim(parts, characters=_MARKS)
+        plain = pc.match_substring_regex(word, f"^{_LETTERS}$")
+        word = pc.if_else(plain, pc.utf8_lower(word), parts)
+        marks = pc.if_else(plain, pc.replace_substring_regex(parts, f"^{_LETTERS}", ""), "")
+        both = pa.concat_arrays([word, marks]).dictionary_encode()
+        names = both.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([w for w in names if w not in self.known])
+        found = [self.known[w] for w in names]
+        if len(self.known) > CACHED_WORDS:  # frequent words are among the latest
+            self.known = dict(zip(names, found))
+        ids = pa.array(found, pa.binary()).take(both.indices)
+        return pc.binary_join_element_wise(ids[:len(parts)], ids[len(parts):], b"")
+
+    def _learn(self, words: list[str]) -> None:
+        is_plain = re.compile(_LETTERS).fullmatch
+        plain, other = [w for w in words if is_plain(w)], [w for w in words if not is_plain(w)]
+        for at in range(0, len(plain), 10_000):
+            some = plain[at:at + 10_000]
+            ids = np.array(self.plain.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            data, cuts = ids.tobytes(), [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
+            self.known.update(zip(some, (data[a:b] for a, b in pairwise(cuts)), strict=True))
+        for at in range(0, len(other), 10_000):
+            some = other[at:at + 10_000]
             for word, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[word] = np.array(e.ids, "<u4").tobytes()
-        self.known.update({part: self.known[a] + self.known[b] for part, (a, b) in split.items()})
 
 
 @lru_cache(1)
@@ -102,15 +122,18 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int = END_ID) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, total = encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
-                ids = [words.encode(t.as_py() or "") + end for t in some.column(1)]
-                counts = np.array([len(x) // 4 for x in ids], np.int64)
+            ends, at = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy()), 0
+            while at < batch.num_rows:
+                before = ends[at - 1] if at else 0
+                some = batch.slice(at, max(1, int(np.searchsorted(ends, before + BLOCK, "right")) - at))
+                at += some.num_rows
+                ids = words.encode(some.column(1), end)
+                counts = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
                 starts = total + np.cumsum(counts) - counts
                 total += int(counts.sum())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(ids), part, np.int32)), pa.array(starts),
-                     some.column(0), pa.array(counts), pa.array(ids, pa.binary())],
+                     some.column(0), pa.array(counts), ids],
                     names=["part", "part_start", "doc_id", "n_tokens", "ids"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \

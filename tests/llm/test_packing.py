@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -50,3 +51,19 @@ def test_sequences_are_padded(spark, tokenizer_path):
 def test_empty_table(spark, tokenizer_path):
     documents = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(spark, documents, tokenizer_path).count() == 0
+
+
+def test_words_are_remembered_once(tokenizer_path, monkeypatch):
+    words = packing.WordEncoder(tokenizer_path)
+    words.encode(pa.array(["Word, word. WORD", "\u00c9t\u00e9 \u00e9t\u00e9!"]), b"")
+    assert set(words.known) == {"word", "\u00e9t\u00e9", ",", ".", "!", ""}
+    monkeypatch.setattr(packing, "CACHED_WORDS", 3)
+    assert words.encode(pa.array(["one two"]), b"") == words.encode(pa.array(["ONE two"]), b"")
+    assert set(words.known) == {"one", "two", ""}
+
+
+def test_every_letter_as_the_tokenizer_has_it(tokenizer_path):
+    texts = [f"a{c}b. {c}, {c}'s Z{c}\u0301. H\u0331{c}" for c in map(chr, range(1, 0x600))]
+    found = packing.WordEncoder(tokenizer_path).encode(pa.array(texts), b"").to_pylist()
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    assert found == [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
